@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 ORDER_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def as_of_literal(as_of: str | dt.datetime) -> Column:
-    """The run timestamp as a literal, fixed once per run (never the wall clock)."""
+def as_of_literal(as_of: str | dt.datetime | Column) -> Column:
+    """The run timestamp as a literal, fixed once per run (never the wall clock).
+
+    A Column is passed through, so rules can be evaluated at a per-row run time.
+    """
+    if isinstance(as_of, Column):
+        return as_of
     if isinstance(as_of, dt.datetime):
         as_of = as_of.strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.lit(as_of).cast("timestamp")
