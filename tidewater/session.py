@@ -66,3 +66,37 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder under the shared root that no earlier run has used."""
     return f"{shared_root(spark)}/tidewater/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Ship this package to executors once per context (for Python UDFs).
+
+    Executors unpickle UDFs by importing ``tidewater``; when it is not
+    installed on the cluster, a zip of the package is added with addPyFile.
+    The zip is written under the shared root, never to a node-local folder.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target_dir = new_run_dir(spark, "pyfiles")
+    local_dir = target_dir[len("file:"):] if target_dir.startswith("file:") else target_dir
+    if "://" in local_dir:
+        _SHIPPED.add(id(sc))
+        return
+    os.makedirs(local_dir, exist_ok=True)
+    archive = os.path.join(local_dir, "tidewater.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
