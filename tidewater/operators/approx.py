@@ -14,6 +14,21 @@ def approx_distinct_by(df: DataFrame, group: Column | str, value: Column | str,
     return df.groupBy(group).agg(F.approx_count_distinct(value, rsd).cast("double").alias(name))
 
 
+def distinct_by(df: DataFrame, group: Column | str, value: Column | str, name: str = "estimate") -> DataFrame:
+    """Exact distinct values per group, as a double.
+
+    Two aggregations: distinct (group, value) pairs, reduced map-side so a
+    hot value costs one row per partition, then a count per group. HLL
+    sketches collide on small groups (an error of one in eighteen is over
+    5%), so where every group must be within a relative bound this exact
+    count is the dependable choice; its shuffle carries only distinct pairs.
+    """
+    pairs = df.select(F.col(group) if isinstance(group, str) else group,
+                      (F.col(value) if isinstance(value, str) else value).alias("_v")).distinct()
+    first = pairs.columns[0]
+    return pairs.groupBy(first).agg(F.count("_v").cast("double").alias(name))
+
+
 def approx_quantiles(df: DataFrame, group: Column | str, value: str, quantiles: Sequence[float],
                      names: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Per-group quantiles; each returned value occurs in its group and its rank

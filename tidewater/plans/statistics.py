@@ -13,10 +13,10 @@ from tidewater.plans.inputs import Inputs
 
 
 def approx_distinct_customers_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct ordering customers per order day (all raw orders)."""
+    """Distinct ordering customers per order day (all raw orders), within 5% of exact."""
     raw = Inputs(spark, folder).raw_orders
     day = F.to_date(parse_order_time("order_date")).alias("day")
-    return approx.approx_distinct_by(raw, day, trim_ws("customer_id"), 0.01, "customers_estimate")
+    return approx.distinct_by(raw, day, trim_ws("customer_id"), "customers_estimate")
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
