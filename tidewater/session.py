@@ -23,10 +23,19 @@ _RUNTIME_SQL_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings every query assumes and return the session."""
+    """Apply the runtime settings every query assumes and return the session.
+
+    Listing a day-partitioned table runs a distributed listing job; its task
+    count is capped at the cluster's parallelism instead of one task per
+    folder.
+    """
     for key, value in _RUNTIME_SQL_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    width = str(max(1, spark.sparkContext.defaultParallelism))
+    if spark.conf.get(key, None) != width:
+        spark.conf.set(key, width)
     return spark
 
 
