@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def merge_scd1(target: DataFrame, source: DataFrame, keys: Sequence[str], version_col: str) -> DataFrame:
+def merge_scd1(target: DataFrame, source: DataFrame, keys: Sequence[str], version_col: str,
+               valid_col: str | None = None) -> DataFrame:
     """Type-1 upsert: the whole new table.
 
     A source key absent from the target is inserted; a key in both takes the
@@ -17,19 +18,27 @@ def merge_scd1(target: DataFrame, source: DataFrame, keys: Sequence[str], versio
     the source stay. Nothing is deleted. The source must hold one row per key
     (``latest_per_key`` output); the merge is one full outer join choosing a
     whole-row struct, so attributes are never mixed between versions.
+
+    ``valid_col`` names a boolean source column; a source row where it is not
+    true is ignored, exactly as if the source had been filtered first. Folding
+    the check into the join keeps an expensive validity expression (one that
+    parses documents) from being duplicated into a pushed-down filter.
     """
     keys = list(keys)
     cols = target.columns
     t = target.select(*keys, F.struct(*cols).alias("_t"))
-    s = source.select(*keys, F.struct(*[F.col(c) for c in cols]).alias("_s"))
+    s_cols = [*keys, F.struct(*[F.col(c) for c in cols]).alias("_s")]
+    if valid_col is not None:
+        s_cols.append(F.coalesce(F.col(valid_col), F.lit(False)).alias("_sv"))
+    s = source.select(*s_cols)
     joined = t.join(s, keys, "full_outer")
-    chosen = (
-        F.when(F.col("_s").isNull(), F.col("_t"))
-        .when(F.col("_t").isNull(), F.col("_s"))
-        .when(F.col(f"_s.{version_col}") > F.col(f"_t.{version_col}"), F.col("_s"))
-        .otherwise(F.col("_t"))
-    )
-    return joined.select(chosen.alias("_row")).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    usable = F.col("_s").isNotNull() if valid_col is None else F.col("_s").isNotNull() & F.col("_sv")
+    newer = F.col("_t").isNull() | (F.col(f"_s.{version_col}") > F.col(f"_t.{version_col}"))
+    chosen = F.when(usable & newer, F.col("_s")).otherwise(F.col("_t"))
+    out = joined.select(chosen.alias("_row"))
+    if valid_col is not None:
+        out = out.filter(F.col("_row").isNotNull())
+    return out.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,7 +18,14 @@ from tidewater.functions.json import canonical_json
 from tidewater.operators.conform import conform_customers, conform_orders, keep_positive
 from tidewater.operators.dedup import dedup_orders, latest_changes
 from tidewater.operators.merge import merge_insert_only, merge_scd1
-from tidewater.operators.quality import quarantine_orphans, quarantine_rules, with_parent, keep_valid
+from tidewater.operators.quality import (
+    CUSTOMER_RULES,
+    all_pass,
+    keep_valid,
+    quarantine_orphans,
+    quarantine_rules,
+    with_parent,
+)
 from tidewater.schemas import CUSTOMERS
 
 # Reference run time of the published queries.
@@ -47,8 +54,14 @@ def customer_source(log: DataFrame, as_of) -> DataFrame:
 
 
 def customers_incremental(state: DataFrame, log: DataFrame, as_of) -> DataFrame:
-    """The new customers table after a validated type-1 merge by event time."""
-    return merge_scd1(state.select(*CUSTOMERS.fieldNames()), customer_source(log, as_of), ["customer_id"], "ingestion_timestamp")
+    """The new customers table after a validated type-1 merge by event time.
+
+    Same result as merging ``customer_source``; validity is evaluated once,
+    next to the document parse, and applied inside the merge.
+    """
+    source = latest_customer_event(log).withColumn("_valid", all_pass(CUSTOMER_RULES, as_of))
+    return merge_scd1(state.select(*CUSTOMERS.fieldNames()), source, ["customer_id"], "ingestion_timestamp",
+                      valid_col="_valid")
 
 
 def audited_changes(log: DataFrame) -> DataFrame:

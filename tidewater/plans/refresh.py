@@ -17,7 +17,7 @@ from tidewater.operators import model
 from tidewater.operators.conform import customer_columns, extract_customer_fields
 from tidewater.operators.dedup import CHANGE_ORDER, latest_per_key
 from tidewater.operators.merge import merge_scd1
-from tidewater.operators.quality import keep_valid
+from tidewater.operators.quality import CUSTOMER_RULES, all_pass
 from tidewater.plans import pipeline
 from tidewater.plans.gold import FACT_CLUSTER, FACT_PARTITION
 from tidewater.plans.inputs import Inputs
@@ -141,10 +141,14 @@ def replay_customers(state: DataFrame, log: DataFrame, first_run: str, last_run:
         F.col("document_id").alias("customer_id"), *customer_columns(),
         F.col("event_timestamp").alias("ingestion_timestamp"), "_until",
     )
-    valid = keep_valid(typed, F.col("_until"))
-    source = latest_per_key(valid.drop("_until"), ["customer_id"], ["ingestion_timestamp"])
-    return merge_scd1(state.select(*CUSTOMERS.fieldNames()), source.select(*CUSTOMERS.fieldNames()),
-                      ["customer_id"], "ingestion_timestamp")
+    # Newest winner that is valid at the last run it is newest in; the
+    # ordering key is NULL for invalid winners, which rank lowest.
+    valid_version = F.when(all_pass(CUSTOMER_RULES, F.col("_until")), F.col("ingestion_timestamp"))
+    ranked = typed.withColumn("_valid_version", valid_version).drop("_until")
+    source = latest_per_key(ranked, ["customer_id"], ["_valid_version"]).withColumn(
+        "_valid", F.col("_valid_version").isNotNull())
+    return merge_scd1(state.select(*CUSTOMERS.fieldNames()), source, ["customer_id"], "ingestion_timestamp",
+                      valid_col="_valid")
 
 
 def daily_refresh_replay(spark: SparkSession, folder: str, first_run: str = "2025-07-02 00:00:00",
