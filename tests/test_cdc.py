@@ -49,12 +49,14 @@ def test_delete_decodes_to_empty_object_and_truncation_to_none():
     deleted.old_value.name = "x"
     assert cdc.decode_body(deleted.SerializeToString()) == "{}"
     full = _event(email=("string", "a@b.c")).SerializeToString()
+    # A deliberately truncated body, made up for the test.
     assert cdc.decode_body(full[:-7]) is None
     assert cdc.decode_body(None) is None
 
 
 def test_change_log_rows_filter_decode_and_set_aside(spark):
     good = _event(email=("string", "a@b.c")).SerializeToString()
+    # Deliberately corrupted input, made up for the test.
     truncated = good[:-7]
     rows = [
         ("e1", "documents/customers/cust-1", "doc.v1.written", "2026-01-01T00:00:00.123456789Z", "(default)", good),
