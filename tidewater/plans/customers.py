@@ -144,3 +144,19 @@ def email_mask(spark: SparkSession, folder: str) -> DataFrame:
         F.col("ingestion_timestamp").alias("event_timestamp"),
         mask_email("email").alias("email_masked"),
     )
+
+
+def customers_valid_filter(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> DataFrame:
+    """The merge source: each document's newest event, conformed, kept only when valid."""
+    return pipeline.customer_source(Inputs(spark, folder).changes, as_of)
+
+
+def distinct_rejections(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> DataFrame:
+    """Customer rule violations collapsed to one candidate per (document, payload)."""
+    from tidewater.functions.json import canonical_json
+
+    audited = pipeline.audited_changes(Inputs(spark, folder).changes).withColumn("_payload", canonical_json("data"))
+    return quality.violations(audited, as_of).select(
+        F.lit("customers").alias("table_name"), F.col("document_id").alias("record_key"), "error_reason",
+        F.col("_payload").alias("rejected_payload"),
+    ).distinct()

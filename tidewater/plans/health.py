@@ -58,3 +58,14 @@ def signup_in_future_release(spark: SparkSession, folder: str, as_of: str = pipe
         & (F.col("signup_date") <= as_of_literal(as_of))
     )
     return parsed.filter(ok).select("record_key", "rejected_at", "signup_date")
+
+
+def quarantine_union(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> DataFrame:
+    """All rejections one refresh adds: customer rule violations and orphan orders."""
+    from tidewater.operators.quality import union_rejections
+
+    i = Inputs(spark, folder)
+    new_customers = pipeline.quarantine_customers(i.changes, i.rejections, as_of)
+    customers = pipeline.customers_incremental(i.customer_state, i.changes, as_of)
+    seen = i.rejections.unionByName(new_customers)
+    return union_rejections(new_customers, pipeline.quarantine_orders(i.raw_orders, customers, seen, as_of))

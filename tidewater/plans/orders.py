@@ -75,3 +75,17 @@ def raw_orders_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFra
     """The first raw order lines by id (then the other columns)."""
     raw = Inputs(spark, folder).raw_orders
     return preview(raw, n, ["id", "customer_id", "product_id", "order_date", F.col("amount").asc()])
+
+
+def positive_amount_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order lines with a positive, non-NaN amount (others are dropped unrecorded)."""
+    from tidewater.operators.conform import keep_positive
+
+    return keep_positive(Inputs(spark, folder).raw_orders)
+
+
+def referential_semi_join(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> DataFrame:
+    """Deduplicated, conformed orders whose trimmed customer id is a refreshed customer."""
+    i = Inputs(spark, folder)
+    customers = pipeline.customers_incremental(i.customer_state, i.changes, as_of)
+    return pipeline.order_source(i.raw_orders, customers, as_of)
