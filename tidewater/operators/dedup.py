@@ -24,7 +24,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     order_by = list(order_by)
     rest = [c for c in df.columns if c not in keys and c not in order_by]
     winner = F.max(F.struct(*[F.col(c) for c in order_by + rest])).alias("_winner")
-    return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_winner.{c}").alias(c) for c in df.columns if c not in keys]).select(*df.columns)
+    picked = df.groupBy(*keys).agg(winner)
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_winner.{c}").alias(c) for c in df.columns])
 
 
 def state_as_of(log: DataFrame, keys: Sequence[str], time_col: str, at, order_by: Sequence[str]) -> DataFrame:
