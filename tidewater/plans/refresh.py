@@ -43,7 +43,12 @@ def run_label(n: int) -> str:
 
 
 def refresh(store: TableStore, log: DataFrame, raw: DataFrame, as_of, run: int) -> DataFrame:
-    """One refresh at ``as_of``; returns the rebuilt fact as written."""
+    """One refresh at ``as_of``; returns the rebuilt fact as written.
+
+    ``run`` numbers the refresh within the store: it names the appended files
+    and the new table versions, so it must be new to the store. Retrying a
+    failed refresh with the same number rewrites only that run's own output.
+    """
     label = run_label(run)
     store.append("rejections", pipeline.quarantine_customers(log, store.read_appended("rejections"), as_of),
                  run=f"{label}-customers")
