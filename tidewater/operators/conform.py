@@ -11,8 +11,15 @@ from tidewater.schemas import CUSTOMER_DOCUMENT
 
 
 def extract_customer_fields(log: DataFrame, data_col: str = "data") -> DataFrame:
-    """Parse the typed-value document once and add ``_doc`` (struct)."""
-    return log.withColumn("_doc", F.from_json(F.col(data_col), CUSTOMER_DOCUMENT))
+    """Parse the typed-value document once and add ``_doc`` (struct).
+
+    The parse is the single element of a generated array: filters on fields
+    of ``_doc`` then stay above the generator instead of being pushed below
+    it, where each reference would parse the document again. One output row
+    per input row (a NULL document stays a row with a NULL ``_doc``).
+    """
+    parsed = F.from_json(F.col(data_col), CUSTOMER_DOCUMENT)
+    return log.select("*", F.explode(F.array(parsed)).alias("_doc"))
 
 
 def customer_columns(doc: str = "_doc") -> list:
