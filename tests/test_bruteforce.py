@@ -308,3 +308,98 @@ def test_landing_write_and_read(spark, scale):
 
 def test_refresh_rerun_changes_nothing(spark):
     assert refresh.refresh_rerun(spark, folder("sf0.001")).count() == 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_decode_every_raw_event(spark, scale):
+    ev = table(scale, "doc_events")
+    want = sorted((i, json.dumps(normalise_times(decode(b)), sort_keys=True, default=str))
+                  for i, b in zip(ev.event_id, ev.body) if b is not None and decode(b) is not None)
+    got = ingest.cdc_decode(spark, folder(scale)).toPandas()
+    got_rows = sorted((i, json.dumps(normalise_times(json.loads(d)), sort_keys=True, default=str))
+                      for i, d in zip(got.event_id, got.data))
+    assert got_rows == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_distinct_rejections(spark, scale):
+    log = table(scale, "customer_changes")
+    want = set()
+    for key, data in zip(log.document_id, log.data):
+        doc = parse(data)
+        r = reason(doc)
+        if r is not None:
+            want.add((key, r, None if doc is None else canon(doc)))
+    got = customers.distinct_rejections(spark, folder(scale)).toPandas()
+    got_set = {(k, r, None if p is None else canon(json.loads(p)))
+               for k, r, p in zip(got.record_key, got.error_reason, got.rejected_payload)}
+    assert len(got) == len(want) and got_set == want
+
+
+def _rows(df):
+    from tests.helpers import rows
+
+    return sorted(rows(df.toPandas()), key=str)
+
+
+def test_two_runs_equal_in_memory_composition(spark):
+    from pyspark.sql import functions as F
+
+    from tidewater.plans import pipeline
+    from tidewater.plans.inputs import Inputs
+
+    i = Inputs(spark, folder("sf0.001"))
+    t1 = "2026-01-01 00:00:00"
+    log1, raw1 = pipeline.visible_before(i.changes, i.raw_orders, t1)
+    c1 = pipeline.customers_incremental(i.customer_state, log1, t1)
+    c2 = pipeline.customers_incremental(c1, i.changes, pipeline.AS_OF)
+    assert _rows(refresh.refresh_two_runs(spark, folder("sf0.001"))) == _rows(c2)
+
+    r1c = pipeline.quarantine_customers(log1, i.rejections, t1)
+    seen = i.rejections.unionByName(r1c)
+    r1o = pipeline.quarantine_orders(raw1, c1, seen, t1)
+    seen = seen.unionByName(r1o)
+    r2c = pipeline.quarantine_customers(i.changes, seen, pipeline.AS_OF)
+    seen = seen.unionByName(r2c)
+    r2o = pipeline.quarantine_orders(i.raw_orders, c2, seen, pipeline.AS_OF)
+    want = r1c.unionByName(r1o).unionByName(r2c).unionByName(r2o)
+    got = refresh.quarantine_two_runs(spark, folder("sf0.001"))
+    assert _rows(got) == _rows(want)
+    assert got.filter(F.col("rejected_at") == F.lit(t1).cast("timestamp")).count() == r1c.count() + r1o.count()
+
+
+def test_quarantine_union_is_both_audits(spark):
+    from tidewater.plans import health
+
+    got = health.quarantine_union(spark, folder("sf0.001"))
+    c = customers.quarantine_customers(spark, folder("sf0.001"))
+    o = orders.quarantine_orders(spark, folder("sf0.001"))
+    assert _rows(got) == _rows(c.unionByName(o))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_streamed_audit_and_upsert_equal_batch(spark, scale):
+    q_stream = streams.stream_quarantine_customers(spark, folder(scale)).drop("rejected_at")
+    q_batch = customers.quarantine_customers(spark, folder(scale)).drop("rejected_at")
+    assert _rows(q_stream) == _rows(q_batch)
+    u_stream = streams.stream_customers_upsert(spark, folder(scale))
+    u_batch = customers.customers_incremental(spark, folder(scale))
+    assert _rows(u_stream) == _rows(u_batch)
+
+
+def test_scheduled_run_log(spark, scratch):
+    from tidewater.plans.workflow import WorkflowFailed, scheduled_run
+    from tidewater.sources import landing
+
+    requests = spark.createDataFrame([("a", "https://ok.example/users")], "request_id string, url string")
+    fetch = landing.http_fetcher(get=lambda url, timeout: (200, '[{"id": 1}]'))
+    log = {r["step"]: (r["status"], r["output_rows"]) for r in
+           scheduled_run(spark, folder("sf0.001"), requests, fetch, landing_root=scratch).collect()}
+    assert log["fetch_and_land"] == ("succeeded", 1) and log["full_refresh"][0] == "succeeded"
+
+    def broken(_requests):
+        raise RuntimeError("endpoint unreachable")
+
+    with pytest.raises(WorkflowFailed) as err:
+        scheduled_run(spark, folder("sf0.001"), requests, broken, landing_root=scratch)
+    assert err.value.step == "fetch_and_land" and err.value.log == []
