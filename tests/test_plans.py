@@ -31,3 +31,11 @@ def test_latest_per_key_aggregates_before_the_shuffle(spark, small):
 def test_scan_reads_only_needed_columns(spark, small):
     text = plan(orders.orphan_orders(spark, small))
     assert "ReadSchema: struct<customer_id:string>" in text
+
+
+def test_no_window_over_one_global_partition(spark, small):
+    import re
+
+    for df in (gold.top_customers(spark, small), gold.revenue_rolling_7d(spark, small),
+               gold.product_rank_by_day(spark, small), refresh.daily_refresh_replay(spark, small)):
+        assert not re.search(r"Window \[[^\n]*\], \[\], \[", plan(df))

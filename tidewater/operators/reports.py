@@ -46,8 +46,10 @@ def sales_by(sales: DataFrame, col: str) -> DataFrame:
 def top_customers(sales: DataFrame, k: int = 10) -> DataFrame:
     """The k customers (name, email) with the highest revenue, ranked 1..k.
 
-    Ties on revenue are broken by name then email; the ordered limit runs as
-    a per-partition top-k followed by one small merge.
+    Ties on revenue are broken by name then email. The ordered limit runs as
+    a per-partition top-k and one merge of k rows per partition; the k
+    winners are then sorted once more as a k-element array to number them,
+    instead of a window over a single global partition.
     """
     grouped = sales.groupBy("customer_name", "customer_email").agg(
         F.sum("amount").alias("revenue"),
@@ -55,9 +57,13 @@ def top_customers(sales: DataFrame, k: int = 10) -> DataFrame:
     )
     order = [F.col("revenue").desc(), F.col("customer_name").asc(), F.col("customer_email").asc()]
     top = grouped.orderBy(*order).limit(k)
-    # k rows at most, so one window partition is bounded.
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    return ranked.select("rank", "customer_name", "customer_email", "revenue", "orders")
+    entry = F.struct((-F.col("revenue")).alias("_key"), "customer_name", "customer_email", "revenue", "orders")
+    packed = top.agg(F.sort_array(F.collect_list(entry)).alias("_top"))
+    ranked = packed.select(F.posexplode("_top").alias("_pos", "_r"))
+    return ranked.select(
+        (F.col("_pos") + 1).cast("int").alias("rank"),
+        "_r.customer_name", "_r.customer_email", "_r.revenue", "_r.orders",
+    )
 
 
 def daily_revenue(sales: DataFrame) -> DataFrame:
