@@ -76,7 +76,7 @@ def keys(df, col):
     return sorted(r[0] for r in df.select(col).collect())
 
 
-def test_quick_start(spark):
+def test_first_event_and_first_file(spark):
     customers, rej, loaded, dim, fact = run_all(spark, EVENTS[:1], FILE_A)
     assert keys(customers, "customer_id") == ["cust-1001"]
     assert keys(loaded, "order_id") == ["ORD-101", "ORD-102"]
@@ -87,7 +87,7 @@ def test_quick_start(spark):
     assert kpis["average_ticket"] == pytest.approx(97.75)
 
 
-def test_all_labs(spark):
+def test_every_event_and_both_files(spark):
     customers, rej, loaded, dim, fact = run_all(spark, EVENTS, FILE_A + FILE_B)
     rows = {r["customer_id"]: r for r in customers.collect()}
     assert sorted(rows) == ["cust-1001", "cust-1002"]
