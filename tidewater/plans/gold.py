@@ -13,6 +13,7 @@ from tidewater.sources.store import TableStore
 
 FACT_PARTITION = ["order_date"]
 FACT_CLUSTER = ["product_id", "customer_key"]
+FACT_BLOOM = ["customer_key"]
 
 
 def star(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> tuple[DataFrame, DataFrame]:
@@ -40,7 +41,7 @@ def gold_fact_sales(spark: SparkSession, folder: str, as_of: str = pipeline.AS_O
     """Rebuild and replace the day-partitioned, product-then-customer ordered fact."""
     _, fact = star(spark, folder, as_of)
     store = _gold_store(spark, new_run_dir(spark, "gold"))
-    store.replace("fact_sales", fact, partition_by=FACT_PARTITION, cluster_by=FACT_CLUSTER)
+    store.replace("fact_sales", fact, partition_by=FACT_PARTITION, cluster_by=FACT_CLUSTER, bloom_by=FACT_BLOOM)
     return store.read("fact_sales")
 
 

@@ -19,7 +19,7 @@ from tidewater.operators.dedup import CHANGE_ORDER, latest_per_key
 from tidewater.operators.merge import merge_scd1
 from tidewater.operators.quality import CUSTOMER_RULES, all_pass
 from tidewater.plans import pipeline
-from tidewater.plans.gold import FACT_CLUSTER, FACT_PARTITION
+from tidewater.plans.gold import FACT_BLOOM, FACT_CLUSTER, FACT_PARTITION
 from tidewater.plans.inputs import Inputs
 from tidewater.schemas import CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, ORDERS, REJECTIONS
 from tidewater.session import new_run_dir
@@ -66,7 +66,7 @@ def refresh(store: TableStore, log: DataFrame, raw: DataFrame, as_of, run: int)
     store.replace("dim_customers", model.build_dimension(customers, as_of), version=run)
     dim = store.read("dim_customers")
     store.replace("fact_sales", model.build_fact(orders, dim, as_of), partition_by=FACT_PARTITION,
-                  cluster_by=FACT_CLUSTER, version=run)
+                  cluster_by=FACT_CLUSTER, bloom_by=FACT_BLOOM, version=run)
     return store.read("fact_sales")
 
 

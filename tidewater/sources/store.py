@@ -97,7 +97,8 @@ class TableStore:
         df.select(*cols).write.mode("overwrite").parquet(f"{self.path(name)}/run={run}")
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
-                cluster_by: list[str] | None = None, version: int | None = None) -> int:
+                cluster_by: list[str] | None = None, version: int | None = None,
+                bloom_by: list[str] | None = None) -> int:
         """Write a new version of a table; returns its number."""
         from tidewater.sources.clustered import write_clustered
 
@@ -106,7 +107,7 @@ class TableStore:
         target = f"{self.path(name)}/v={v}"
         df = df.select(*self.schema(name).fieldNames())
         if partition_by or cluster_by:
-            write_clustered(df, target, partition_by or [], cluster_by or [])
+            write_clustered(df, target, partition_by or [], cluster_by or [], bloom_by=bloom_by or ())
         else:
             df.write.mode("overwrite").parquet(target)
         return v
