@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import as_of_literal
+from tidewater.operators.skew import salted_join
 
 
 def build_dimension(customers: DataFrame, as_of) -> DataFrame:
@@ -20,12 +21,15 @@ def build_dimension(customers: DataFrame, as_of) -> DataFrame:
     )
 
 
-def build_fact(orders: DataFrame, dim: DataFrame, as_of) -> DataFrame:
+def build_fact(orders: DataFrame, dim: DataFrame, as_of, hot: list | None = None) -> DataFrame:
     """Orders of customers in the dimension, with order time and its UTC day.
 
-    A semi join, so a customer key never multiplies fact rows.
+    A semi join, so a customer key never multiplies fact rows; customers in
+    ``hot`` are salted across tasks.
     """
-    keyed = orders.join(dim.select(F.col("customer_key").alias("customer_id")), "customer_id", "left_semi")
+    keys = dim.select(F.col("customer_key").alias("customer_id"))
+    keyed = (salted_join(orders, keys, "customer_id", "left_semi", hot=hot) if hot
+             else orders.join(keys, "customer_id", "left_semi"))
     return keyed.select(
         F.col("order_id"),
         F.col("customer_id").alias("customer_key"),
@@ -37,10 +41,14 @@ def build_fact(orders: DataFrame, dim: DataFrame, as_of) -> DataFrame:
     )
 
 
-def sales_performance(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """Sales joined with the customer's name and email (inner join on the key)."""
+def sales_performance(fact: DataFrame, dim: DataFrame, hot: list | None = None) -> DataFrame:
+    """Sales joined with the customer's name and email (inner join on the key).
+
+    Customers in ``hot`` are salted across tasks.
+    """
     names = dim.select("customer_key", "customer_name", "customer_email")
-    return fact.join(names, "customer_key", "inner").select(
+    joined = salted_join(fact, names, "customer_key", "inner", hot=hot) if hot else fact.join(names, "customer_key", "inner")
+    return joined.select(
         "order_id", "product_id", "amount", "order_date", "customer_name", "customer_email"
     )
 

@@ -1,0 +1,58 @@
+"""Joins against a keyed parent when a few child keys hold much of the data.
+
+One customer can own a large share of the orders; a plain shuffle join
+sends all of that customer's rows to one task. Here the hot keys are found
+on a small sample (a bounded list), each child row of a hot key gets a salt
+from a hash of its own columns, and the parent's rows of hot keys are
+repeated once per salt value, so the hot key's rows spread over ``buckets``
+tasks. Salting never changes the result, whichever keys are picked, so the
+sample only has to be good enough to find the heavy ones.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(df: DataFrame, key: str, fraction: float = 0.01, min_share: float = 0.01,
+             max_keys: int = 64, seed: int = 17, min_rows: int = 10) -> list:
+    """Keys holding at least ``min_share`` of a sample of ``df`` (at most ``max_keys``).
+
+    A key must also appear ``min_rows`` times in the sample, so small inputs
+    (where a sample says little) keep plain joins. Only the key column is
+    read; the result is a short, bounded list.
+    """
+    sample = df.select(key).sample(fraction=fraction, seed=seed)
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    if total == 0:
+        return []
+    rows = (counts.filter(F.col("_n") >= max(float(min_rows), min_share * total)).filter(F.col(key).isNotNull())
+            .orderBy(F.col("_n").desc()).limit(max_keys).collect())
+    return [r[0] for r in rows]
+
+
+def salted_join(child: DataFrame, parent: DataFrame, key: str, how: str = "inner",
+                buckets: int = 32, hot: list | None = None) -> DataFrame:
+    """``child.join(parent, key, how)`` with hot keys spread over ``buckets`` tasks.
+
+    Supports inner, left outer, left semi and left anti joins, where every
+    child row meets exactly the parent rows of its key; the parent is
+    replicated only for hot keys, so it grows by at most
+    ``len(hot) * (buckets - 1)`` times its rows per key.
+    """
+    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type for salting: {how}")
+    hot = hot_keys(child, key) if hot is None else hot
+    if not hot:
+        return child.join(parent, key, how)
+    is_hot = F.col(key).isin(hot)
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in child.columns]), F.lit(buckets))).otherwise(F.lit(0))
+    salted_child = child.withColumn("_salt", salt.cast("int"))
+    spread = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_parent = parent.withColumn("_salt", F.explode(spread))
+    joined = salted_child.join(salted_parent, [key, "_salt"], how).drop("_salt")
+    if how in ("left_semi", "left_anti"):
+        return joined.select(key, *[c for c in child.columns if c != key])
+    return joined

@@ -16,13 +16,14 @@ FACT_CLUSTER = ["product_id", "customer_key"]
 FACT_BLOOM = ["customer_key"]
 
 
-def star(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> tuple[DataFrame, DataFrame]:
+def star(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF,
+         hot: list | None = None) -> tuple[DataFrame, DataFrame]:
     """Dimension and fact of one refresh from the stored state (in memory)."""
     i = Inputs(spark, folder)
     customers = pipeline.customers_incremental(i.customer_state, i.changes, as_of)
-    orders = pipeline.orders_incremental(spark.createDataFrame([], ORDERS), i.raw_orders, customers, as_of)
+    orders = pipeline.orders_incremental(spark.createDataFrame([], ORDERS), i.raw_orders, customers, as_of, hot)
     dim = model.build_dimension(customers, as_of)
-    return dim, model.build_fact(orders, dim, as_of)
+    return dim, model.build_fact(orders, dim, as_of, hot)
 
 
 def _gold_store(spark: SparkSession, root: str) -> TableStore:
@@ -46,8 +47,10 @@ def gold_fact_sales(spark: SparkSession, folder: str, as_of: str = pipeline.AS_O
 
 
 def sales_view(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> DataFrame:
-    dim, fact = star(spark, folder, as_of)
-    return model.sales_performance(fact, dim)
+    """The sales view of one in-memory refresh, salting the busiest customers."""
+    hot = pipeline.hot_customers(Inputs(spark, folder).raw_orders)
+    dim, fact = star(spark, folder, as_of, hot)
+    return model.sales_performance(fact, dim, hot)
 
 
 def sales_performance(spark: SparkSession, folder: str) -> DataFrame:

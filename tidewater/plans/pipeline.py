@@ -107,15 +107,33 @@ def orders_full_load(raw: DataFrame, as_of) -> DataFrame:
     return conform_orders(keep_positive(raw), as_of)
 
 
-def order_source(raw: DataFrame, customers: DataFrame, as_of) -> DataFrame:
+def hot_customers(raw: DataFrame) -> list:
+    """Customers holding a large share of the raw order lines (a short list).
+
+    Found on a sample of one column of the stored raw orders, so it costs a
+    narrow scan and never recomputes a joined lineage.
+    """
+    from tidewater.functions.text import trim_ws
+    from tidewater.operators.skew import hot_keys
+
+    return hot_keys(raw.select(trim_ws("customer_id").alias("customer_id")), "customer_id")
+
+
+def order_source(raw: DataFrame, customers: DataFrame, as_of, hot: list | None = None) -> DataFrame:
     """Deduplicated, conformed orders of known customers (trimmed id match)."""
+    from tidewater.operators.skew import salted_join
+
     conformed = conform_orders(dedup_orders(raw), as_of)
-    return with_parent(conformed, customers.select("customer_id"), "customer_id")
+    ids = customers.select("customer_id")
+    if hot:
+        return salted_join(conformed, ids, "customer_id", "left_semi", hot=hot).select(*conformed.columns)
+    return with_parent(conformed, ids, "customer_id")
 
 
-def orders_incremental(target: DataFrame, raw: DataFrame, customers: DataFrame, as_of) -> DataFrame:
+def orders_incremental(target: DataFrame, raw: DataFrame, customers: DataFrame, as_of,
+                       hot: list | None = None) -> DataFrame:
     """Orders to append: known-customer orders whose order_id is new to the target."""
-    return merge_insert_only(target, order_source(raw, customers, as_of), ["order_id"])
+    return merge_insert_only(target, order_source(raw, customers, as_of, hot), ["order_id"])
 
 
 def visible_before(log: DataFrame, raw: DataFrame, t) -> tuple[DataFrame, DataFrame]:

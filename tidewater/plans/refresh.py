@@ -50,6 +50,7 @@ def refresh(store: TableStore, log: DataFrame, raw: DataFrame, as_of, run: int)
     failed refresh with the same number rewrites only that run's own output.
     """
     label = run_label(run)
+    hot = pipeline.hot_customers(raw)
     store.append("rejections", pipeline.quarantine_customers(log, store.read_appended("rejections"), as_of),
                  run=f"{label}-customers")
 
@@ -60,12 +61,12 @@ def refresh(store: TableStore, log: DataFrame, raw: DataFrame, as_of, run: int)
                  run=f"{label}-orders")
 
     orders = store.read_appended("orders")
-    store.append("orders", pipeline.orders_incremental(orders, raw, customers, as_of), run=label)
+    store.append("orders", pipeline.orders_incremental(orders, raw, customers, as_of, hot), run=label)
     orders = store.read_appended("orders")
 
     store.replace("dim_customers", model.build_dimension(customers, as_of), version=run)
     dim = store.read("dim_customers")
-    store.replace("fact_sales", model.build_fact(orders, dim, as_of), partition_by=FACT_PARTITION,
+    store.replace("fact_sales", model.build_fact(orders, dim, as_of, hot), partition_by=FACT_PARTITION,
                   cluster_by=FACT_CLUSTER, bloom_by=FACT_BLOOM, version=run)
     return store.read("fact_sales")
 
