@@ -102,7 +102,7 @@ def test_quarantine_customers(spark, scale):
     assert (got.table_name == "customers").all()
 
 
-@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("scale", SCALES + ["sf0.01"])
 def test_quarantine_orders(spark, scale):
     parent = {r[0] for r in customers.customers_incremental(spark, folder(scale)).select("customer_id").collect()}
     raw = table(scale, "orders_raw")

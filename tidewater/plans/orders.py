@@ -51,7 +51,8 @@ def quarantine_orders(spark: SparkSession, folder: str, as_of: str = pipeline.AS
     """New order rejections after the customer merge."""
     i = Inputs(spark, folder)
     customers = pipeline.customers_incremental(i.customer_state, i.changes, as_of)
-    return pipeline.quarantine_orders(i.raw_orders, customers, i.rejections, as_of)
+    hot = pipeline.hot_customers(i.raw_orders)
+    return pipeline.quarantine_orders(i.raw_orders, customers, i.rejections, as_of, hot)
 
 
 def merge_insert_only(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,7 +84,8 @@ def quarantine_customers(log: DataFrame, rejections: DataFrame, as_of, rejected_
     )
 
 
-def quarantine_orders(raw: DataFrame, customers: DataFrame, rejections: DataFrame, as_of) -> DataFrame:
+def quarantine_orders(raw: DataFrame, customers: DataFrame, rejections: DataFrame, as_of,
+                      hot: list | None = None) -> DataFrame:
     """New order rejections: raw orders (any amount) whose raw customer id is unknown.
 
     The raw, untrimmed id is compared, so a padded id is an orphan here even
@@ -99,6 +100,7 @@ def quarantine_orders(raw: DataFrame, customers: DataFrame, rejections: DataFram
         on="customer_id",
         payload_cols=ORDER_PAYLOAD,
         as_of=as_of,
+        hot=hot,
     )
 
 

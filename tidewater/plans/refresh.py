@@ -57,7 +57,7 @@ def refresh(store: TableStore, log: DataFrame, raw: DataFrame, as_of, run: int)
     store.replace("customers", pipeline.customers_incremental(store.read("customers"), log, as_of), version=run)
     customers = store.read("customers")
 
-    store.append("rejections", pipeline.quarantine_orders(raw, customers, store.read_appended("rejections"), as_of),
+    store.append("rejections", pipeline.quarantine_orders(raw, customers, store.read_appended("rejections"), as_of, hot),
                  run=f"{label}-orders")
 
     orders = store.read_appended("orders")
