@@ -33,6 +33,28 @@ def hot_keys(df: DataFrame, key: str, fraction: float = 0.01, min_share: float =
     return [r[0] for r in rows]
 
 
+_BY_FILES: dict[tuple, list] = {}
+
+
+def table_hot_keys(df: DataFrame, key, name: str | None = None) -> list:
+    """``hot_keys`` of a stored table's key column, remembered per file set.
+
+    ``key`` is a column name or expression; ``name`` names the output column
+    (default: ``key``). Append-only tables gain new files instead of
+    changing old ones, so an unchanged file set reuses the earlier sample.
+    """
+    name = name or key
+    col = F.col(key) if isinstance(key, str) else key
+    files = tuple(sorted(df.inputFiles()))
+    memo = (files, name, str(col))
+    if files and memo in _BY_FILES:
+        return _BY_FILES[memo]
+    hot = hot_keys(df.select(col.alias(name)), name)
+    if files:
+        _BY_FILES[memo] = hot
+    return hot
+
+
 def salted_join(child: DataFrame, parent: DataFrame, key: str, how: str = "inner",
                 buckets: int = 32, hot: list | None = None) -> DataFrame:
     """``child.join(parent, key, how)`` with hot keys spread over ``buckets`` tasks.

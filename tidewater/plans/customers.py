@@ -116,12 +116,16 @@ def customer_change_diff(spark: SparkSession, folder: str, as_of: str = pipeline
 
 def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """Change events no newer than the stored version (a merge ignores them)."""
+    from tidewater.operators.skew import salted_join, table_hot_keys
+
     i = Inputs(spark, folder)
     held = i.customer_state.select(F.col("customer_id").alias("document_id"), F.col("ingestion_timestamp").alias("held_timestamp"))
+    events = i.changes.select("document_id", "event_timestamp")
+    hot = table_hot_keys(i.changes, "document_id")
     return (
-        i.changes.select("document_id", "event_timestamp")
-        .join(held, "document_id", "inner")
+        salted_join(events, held, "document_id", "inner", hot=hot)
         .filter(F.col("event_timestamp") <= F.col("held_timestamp"))
+        .select("document_id", "event_timestamp", "held_timestamp")
     )
 
 

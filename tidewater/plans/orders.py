@@ -43,8 +43,12 @@ def order_version_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Raw orders whose customer id (as stored) has no stored customer."""
+    from tidewater.operators.skew import salted_join, table_hot_keys
+
     i = Inputs(spark, folder)
-    return quality.orphans(i.raw_orders, i.customer_state.select("customer_id"), "customer_id")
+    hot = table_hot_keys(i.raw_orders, "customer_id")
+    parent = i.customer_state.select("customer_id")
+    return salted_join(i.raw_orders, parent, "customer_id", "left_anti", hot=hot).select(*i.raw_orders.columns)
 
 
 def quarantine_orders(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> DataFrame:

@@ -109,27 +109,17 @@ def orders_full_load(raw: DataFrame, as_of) -> DataFrame:
     return conform_orders(keep_positive(raw), as_of)
 
 
-_HOT_BY_FILES: dict[tuple, list] = {}
-
-
 def hot_customers(raw: DataFrame) -> list:
     """Customers holding a large share of the raw order lines (a short list).
 
     Found on a sample of one column of the stored raw orders, so it costs a
-    narrow scan and never recomputes a joined lineage. The list is kept per
-    set of input files: append-only raw tables get new files, never changed
-    ones, so a new file set means a fresh sample.
+    narrow scan and never recomputes a joined lineage; reused while the raw
+    table's files are unchanged.
     """
     from tidewater.functions.text import trim_ws
-    from tidewater.operators.skew import hot_keys
-
-    files = tuple(sorted(raw.inputFiles()))
-    if files and files in _HOT_BY_FILES:
-        return _HOT_BY_FILES[files]
-    hot = hot_keys(raw.select(trim_ws("customer_id").alias("customer_id")), "customer_id")
-    if files:
-        _HOT_BY_FILES[files] = hot
-    return hot
+    from tidewater.operators.skew import table_hot_keys
+
+    return table_hot_keys(raw, trim_ws("customer_id"), "customer_id")
 
 
 def order_source(raw: DataFrame, customers: DataFrame, as_of, hot: list | None = None) -> DataFrame:
