@@ -7,7 +7,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidewater.operators import model, quality, reports
 from tidewater.operators.dedup import dedup_orders, dedup_orders_normalized

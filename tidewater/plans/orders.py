@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import quality
 from tidewater.operators.dedup import dedup_orders, dedup_orders_normalized
 from tidewater.operators.merge import merge_insert_only_table
 from tidewater.operators.reports import preview
