@@ -30,3 +30,18 @@ def test_salted_equals_plain(frames, how):
     plain = child.join(parent, "customer_id", how)
     assert salted.columns == plain.columns
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_table_hot_keys_are_sampled_once_per_file_set(spark, frames, scratch):
+    from tidewater.operators import skew
+
+    child, _ = frames
+    child.write.parquet(f"{scratch}/orders")
+    stored = spark.read.parquet(f"{scratch}/orders")
+    first = skew.table_hot_keys(stored, "customer_id")
+    memo_size = len(skew._BY_FILES)
+    assert skew.table_hot_keys(spark.read.parquet(f"{scratch}/orders"), "customer_id") == first
+    assert len(skew._BY_FILES) == memo_size
+    child.limit(10).write.mode("append").parquet(f"{scratch}/orders")
+    skew.table_hot_keys(spark.read.parquet(f"{scratch}/orders"), "customer_id")
+    assert len(skew._BY_FILES) == memo_size + 1
