@@ -9,8 +9,11 @@ fresh local folder of its own.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -55,20 +58,25 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return configure(spark)
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by the cluster for written tables and checkpoints.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir);
-    set a fresh local one only when neither is configured.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+    Where neither is configured, a local session gets a fresh local folder, and
+    a cluster an error: its machines would not see each other's files.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(spark.sparkContext.applicationId)
     if not root:
         existing = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = existing.get() if existing.isDefined() else None
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="tidewater-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        _LOCAL_ROOTS[spark.sparkContext.applicationId] = root
     return root.rstrip("/")
 
 
@@ -77,35 +85,24 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/tidewater/{label}-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ensure_importable(spark: SparkSession) -> None:
-    """Ship this package to executors once per context (for Python UDFs).
+    """Ship this package to executors once per application (for Python UDFs).
 
-    Executors unpickle UDFs by importing ``tidewater``; when it is not
-    installed on the cluster, a zip of the package is added with addPyFile.
-    The zip is written under the shared root, never to a node-local folder.
+    Executors unpickle UDFs by importing ``tidewater``; where it is not
+    installed on the cluster they need a copy. Spark's driver serves the zip to
+    them, so the file itself may lie in the driver's own temporary folder.
     """
-    import os
-    import zipfile
-
-    sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
-        return
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    target_dir = new_run_dir(spark, "pyfiles")
-    local_dir = target_dir[len("file:"):] if target_dir.startswith("file:") else target_dir
-    if "://" in local_dir:
-        _SHIPPED.add(id(sc))
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
         return
-    os.makedirs(local_dir, exist_ok=True)
-    archive = os.path.join(local_dir, "tidewater.zip")
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="tidewater-")) / "tidewater.zip"
     with zipfile.ZipFile(archive, "w") as zf:
-        for folder, _, files in os.walk(pkg):
-            for name in files:
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+        for file in sorted(package.rglob("*")):
+            if file.suffix in (".py", ".sql", ".txt"):
+                zf.write(file, file.relative_to(package.parent))
+    spark.sparkContext.addPyFile(str(archive))
+    _SHIPPED.add(app)
