@@ -22,5 +22,9 @@ def json_string_at(col: Column | str, path: str) -> Column:
     Objects, arrays, numbers and booleans give NULL, unlike get_json_object.
     """
     c = F.col(col) if isinstance(col, str) else col
-    v = F.try_variant_get(F.try_parse_json(c), path, "variant")
+    return variant_text(F.try_variant_get(F.try_parse_json(c), path, "variant"))
+
+
+def variant_text(v: Column) -> Column:
+    """Text of a variant that is a JSON string; NULL for any other kind of value."""
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.try_variant_get(v, "$", "string"))

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Text that names one instant: date, time and zone.
+INSTANT = r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:?\d{2})$"
 # Raw order dates as written by the upload files.
 ORDER_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -26,10 +28,11 @@ def as_of_literal(as_of: str | dt.datetime | Column) -> Column:
 def parse_instant(col: Column | str) -> Column:
     """RFC 3339 / ISO-8601 text with a zone (Z or offset) to a timestamp.
 
-    Fractions beyond microseconds are dropped; unparseable text is NULL.
+    Fractions beyond microseconds are dropped; any other text, a bare time or
+    year included, is NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast("timestamp")
+    return F.when(c.rlike(INSTANT), c.try_cast("timestamp"))
 
 
 def parse_order_time(col: Column | str, on_error: str = "fail") -> Column:

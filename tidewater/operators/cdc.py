@@ -4,17 +4,21 @@ A document store emits one event per write. The envelope carries the
 subject path, type, time and database; the binary body is a protobuf
 ``DocumentEventData {1: value Document, 2: old_value Document}`` with
 ``Document {1: name, 2: fields map<string, Value>, 3: create_time,
-4: update_time}`` and ``Value`` using 1 boolean, 2 integer,
-10 timestamp, 11 null, 17 string. The decoded new state becomes the
+4: update_time}`` and ``Value`` using 1 boolean, 2 integer, 3 double,
+5 reference, 6 map, 8 geo point, 9 array, 10 timestamp, 11 null, 17 string,
+18 bytes. The decoded new state becomes the
 change log's JSON ``data`` column (``{}`` for a delete).
 """
 
 from __future__ import annotations
 
+import base64
 import datetime as dt
 import json
+import math
 
 import pandas as pd
+from google.protobuf.message import DecodeError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,28 +78,45 @@ def _event_message_class():
     ts.field.add(name="seconds", number=1, type=fdp.TYPE_INT64, label=fdp.LABEL_OPTIONAL)
     ts.field.add(name="nanos", number=2, type=fdp.TYPE_INT32, label=fdp.LABEL_OPTIONAL)
 
+    point = f.message_type.add(name="LatLng")
+    point.field.add(name="latitude", number=1, type=fdp.TYPE_DOUBLE, label=fdp.LABEL_OPTIONAL)
+    point.field.add(name="longitude", number=2, type=fdp.TYPE_DOUBLE, label=fdp.LABEL_OPTIONAL)
+    array = f.message_type.add(name="ArrayValue")
+    array.field.add(name="values", number=1, type=fdp.TYPE_MESSAGE, label=fdp.LABEL_REPEATED, type_name=".tidewater.cdc.Value")
+
+    def add_fields(message, number: int) -> None:
+        """A map from field name to value."""
+        entry = message.nested_type.add(name="FieldsEntry")
+        entry.options.map_entry = True
+        entry.field.add(name="key", number=1, type=fdp.TYPE_STRING, label=fdp.LABEL_OPTIONAL)
+        entry.field.add(name="value", number=2, type=fdp.TYPE_MESSAGE, label=fdp.LABEL_OPTIONAL, type_name=".tidewater.cdc.Value")
+        message.field.add(name="fields", number=number, type=fdp.TYPE_MESSAGE, label=fdp.LABEL_REPEATED,
+                          type_name=f".tidewater.cdc.{message.name}.FieldsEntry")
+
+    add_fields(f.message_type.add(name="MapValue"), 1)
+
     val = f.message_type.add(name="Value")
     val.oneof_decl.add(name="value_type")
     for name, number, typ, type_name in (
         ("boolean_value", 1, fdp.TYPE_BOOL, None),
         ("integer_value", 2, fdp.TYPE_INT64, None),
+        ("double_value", 3, fdp.TYPE_DOUBLE, None),
+        ("reference_value", 5, fdp.TYPE_STRING, None),
+        ("map_value", 6, fdp.TYPE_MESSAGE, ".tidewater.cdc.MapValue"),
+        ("geo_point_value", 8, fdp.TYPE_MESSAGE, ".tidewater.cdc.LatLng"),
+        ("array_value", 9, fdp.TYPE_MESSAGE, ".tidewater.cdc.ArrayValue"),
         ("timestamp_value", 10, fdp.TYPE_MESSAGE, ".tidewater.cdc.Timestamp"),
         ("null_value", 11, fdp.TYPE_INT32, None),
         ("string_value", 17, fdp.TYPE_STRING, None),
+        ("bytes_value", 18, fdp.TYPE_BYTES, None),
     ):
         fld = val.field.add(name=name, number=number, type=typ, label=fdp.LABEL_OPTIONAL, oneof_index=0)
         if type_name:
             fld.type_name = type_name
 
     doc = f.message_type.add(name="Document")
-    entry = doc.nested_type.add(name="FieldsEntry")
-    entry.options.map_entry = True
-    entry.field.add(name="key", number=1, type=fdp.TYPE_STRING, label=fdp.LABEL_OPTIONAL)
-    entry.field.add(name="value", number=2, type=fdp.TYPE_MESSAGE, label=fdp.LABEL_OPTIONAL,
-                    type_name=".tidewater.cdc.Value")
     doc.field.add(name="name", number=1, type=fdp.TYPE_STRING, label=fdp.LABEL_OPTIONAL)
-    doc.field.add(name="fields", number=2, type=fdp.TYPE_MESSAGE, label=fdp.LABEL_REPEATED,
-                  type_name=".tidewater.cdc.Document.FieldsEntry")
+    add_fields(doc, 2)
     doc.field.add(name="create_time", number=3, type=fdp.TYPE_MESSAGE, label=fdp.LABEL_OPTIONAL,
                   type_name=".tidewater.cdc.Timestamp")
     doc.field.add(name="update_time", number=4, type=fdp.TYPE_MESSAGE, label=fdp.LABEL_OPTIONAL,
@@ -136,15 +157,31 @@ def _value(v) -> dict:
         return {"timestampValue": _rfc3339(v.timestamp_value)}
     if kind == "null_value":
         return {"nullValue": None}
+    if kind == "double_value":
+        return {"doubleValue": v.double_value if math.isfinite(v.double_value) else str(v.double_value).replace("inf", "Infinity").replace("nan", "NaN")}
+    if kind == "reference_value":
+        return {"referenceValue": v.reference_value}
+    if kind == "geo_point_value":
+        return {"geoPointValue": {"latitude": v.geo_point_value.latitude, "longitude": v.geo_point_value.longitude}}
+    if kind == "bytes_value":
+        return {"bytesValue": base64.b64encode(v.bytes_value).decode()}
+    if kind == "array_value":
+        return {"arrayValue": {"values": [_value(x) for x in v.array_value.values]}}
+    if kind == "map_value":
+        return {"mapValue": {"fields": _fields(v.map_value.fields)}}
     return {}
 
 
+def _fields(fields) -> dict:
+    return {k: _value(fields[k]) for k in sorted(fields)}
+
+
 def _document(d) -> dict:
     out: dict = {}
     if d.name:
         out["name"] = d.name
     if len(d.fields):
-        out["fields"] = {k: _value(d.fields[k]) for k in sorted(d.fields)}
+        out["fields"] = _fields(d.fields)
     if d.HasField("create_time"):
         out["createTime"] = _rfc3339(d.create_time)
     if d.HasField("update_time"):
@@ -159,11 +196,10 @@ def decode_body(body: bytes | None) -> str | None:
     msg = _event_message_class()()
     try:
         msg.ParseFromString(bytes(body))
-    except Exception:
+        state = _document(msg.value) if msg.HasField("value") else {}
+    except (DecodeError, OverflowError):  # malformed, or a time beyond the calendar
         return None
-    if not msg.HasField("value"):
-        return "{}"
-    return json.dumps(_document(msg.value), ensure_ascii=False, separators=(", ", ": "))
+    return json.dumps(state, ensure_ascii=False, separators=(", ", ": "))
 
 
 @F.pandas_udf(T.StringType())
@@ -180,7 +216,8 @@ def decode_changes(df: DataFrame, body_col: str = "body", out_col: str = "data")
     from tidewater.session import ensure_importable
 
     ensure_importable(df.sparkSession)
-    return df.withColumn(out_col, _decode_bodies(F.col(body_col)))
+    # Non-deterministic to the planner, so that filters on the result don't decode a body again.
+    return df.withColumn(out_col, _decode_bodies.asNondeterministic()(F.col(body_col)))
 
 
 def enforce_schema(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.json import variant_text
 from tidewater.functions.text import clean_email, trim_ws
 from tidewater.functions.time import as_of_literal, parse_instant, parse_order_time
 from tidewater.schemas import CUSTOMER_DOCUMENT
@@ -26,10 +27,10 @@ def customer_columns(doc: str = "_doc") -> list:
     """Conformed customer attributes taken from a parsed document column."""
     f = F.col(f"{doc}.fields")
     return [
-        trim_ws(f["name"]["stringValue"]).alias("name"),
-        clean_email(f["email"]["stringValue"]).alias("email"),
+        trim_ws(variant_text(f["name"]["stringValue"])).alias("name"),
+        clean_email(variant_text(f["email"]["stringValue"])).alias("email"),
         f["active"]["booleanValue"].alias("is_active"),
-        parse_instant(f["signup_date"]["timestampValue"]).alias("signup_date"),
+        parse_instant(variant_text(f["signup_date"]["timestampValue"])).alias("signup_date"),
     ]
 
 

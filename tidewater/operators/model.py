@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import as_of_literal
-from tidewater.operators.skew import salted_join
 
 
 def build_dimension(customers: DataFrame, as_of) -> DataFrame:
@@ -21,16 +20,13 @@ def build_dimension(customers: DataFrame, as_of) -> DataFrame:
     )
 
 
-def build_fact(orders: DataFrame, dim: DataFrame, as_of, hot: list | None = None) -> DataFrame:
+def build_fact(orders: DataFrame, dim: DataFrame, as_of) -> DataFrame:
     """Orders of customers in the dimension, with order time and its UTC day.
 
-    A semi join, so a customer key never multiplies fact rows; customers in
-    ``hot`` are salted across tasks.
+    A semi join, so a customer key never multiplies fact rows.
     """
     keys = dim.select(F.col("customer_key").alias("customer_id"))
-    keyed = (salted_join(orders, keys, "customer_id", "left_semi", hot=hot) if hot
-             else orders.join(keys, "customer_id", "left_semi"))
-    return keyed.select(
+    return orders.join(keys, "customer_id", "left_semi").select(
         F.col("order_id"),
         F.col("customer_id").alias("customer_key"),
         F.col("product_id"),
@@ -41,18 +37,24 @@ def build_fact(orders: DataFrame, dim: DataFrame, as_of, hot: list | None = None
     )
 
 
-def sales_performance(fact: DataFrame, dim: DataFrame, hot: list | None = None) -> DataFrame:
-    """Sales joined with the customer's name and email (inner join on the key).
-
-    Customers in ``hot`` are salted across tasks.
-    """
+def sales_performance(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Sales joined with the customer's name and email (inner join on the key)."""
     names = dim.select("customer_key", "customer_name", "customer_email")
-    joined = salted_join(fact, names, "customer_key", "inner", hot=hot) if hot else fact.join(names, "customer_key", "inner")
-    return joined.select(
+    return fact.join(names, "customer_key").select(
         "order_id", "product_id", "amount", "order_date", "customer_name", "customer_email"
     )
 
 
+def sales_of_orders(orders: DataFrame, dim: DataFrame) -> DataFrame:
+    """The sales view straight from conformed orders: one join, which also leaves out unknown and inactive customers.
+
+    Equal to ``sales_performance`` over ``build_fact``, as the dimension holds
+    one row per customer.
+    """
+    keyed = orders.withColumnRenamed("customer_id", "customer_key").withColumn("order_date", F.to_date("order_date"))
+    return sales_performance(keyed, dim)
+
+
 def scan_fact(fact: DataFrame, start, end, product: str | None = None, customer: str | None = None) -> DataFrame:
     """Fact rows of a date range (inclusive) and optionally one product or customer.
 

@@ -141,8 +141,10 @@ def quarantine_rules(
         )
         .distinct()
     )
+    # Recorded text that does not parse equals no payload, least of all a missing one.
     recorded = existing.filter(F.col("table_name") == table).select(
-        "record_key", canonical_json("rejected_payload").alias("rejected_payload")
+        "record_key", F.when(F.col("rejected_payload").isNotNull(), F.coalesce(canonical_json("rejected_payload"), F.lit("")))
+        .alias("rejected_payload")
     )
     fresh = unseen(candidates, recorded, ["record_key", "rejected_payload"])
     return fresh.withColumn("rejected_at", stamp).select(*REJECTIONS.fieldNames())
@@ -158,23 +160,15 @@ def quarantine_orphans(
     payload_cols: Sequence[str],
     as_of,
     reason: str = CUSTOMER_NOT_FOUND,
-    hot: list | None = None,
 ) -> DataFrame:
     """New reject rows for children without a parent, once per child key.
 
     A key already recorded for the table is never recorded again, so a later
     version of an orphan adds nothing; differing versions seen together are
-    all recorded. Parent keys in ``hot`` are salted across tasks (``on`` must
-    then be one column name shared by both sides).
+    all recorded.
     """
-    from tidewater.operators.skew import salted_join
-
     recorded = existing.filter(F.col("table_name") == table).select(F.col("record_key").alias(key)).distinct()
-    if hot:
-        unmatched = salted_join(child, parent, on, "left_anti", hot=hot).select(*child.columns)
-    else:
-        unmatched = orphans(child, parent, on)
-    candidates = unmatched.join(recorded, key, "left_anti")
+    candidates = orphans(child, parent, on).join(recorded, key, "left_anti")
     payload = F.to_json(F.struct(*[F.col(c) for c in payload_cols]), {"ignoreNullFields": "false"})
     return (
         candidates.select(

@@ -3,7 +3,7 @@ over the change log and the stored customers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.masking import mask_email
@@ -12,13 +12,17 @@ from tidewater.operators.dedup import CHANGE_ORDER, state_as_of
 from tidewater.operators.conform import conform_customers
 from tidewater.operators.merge import merge_scd1
 from tidewater.operators.model import lookup
-from tidewater.plans import pipeline
+from tidewater.plans import pipeline, refresh
 from tidewater.plans.inputs import Inputs
+from tidewater.session import new_run_dir
 
 
 def customers_full_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Every change event flattened into a typed customer row."""
-    return pipeline.customers_full_load(Inputs(spark, folder).changes)
+    """Replace the stored customers by every change event as a typed customer row."""
+    i = Inputs(spark, folder)
+    store = refresh.open_store(spark, new_run_dir(spark, "full-load"), i.customer_state, i.rejections)
+    store.replace("customers", pipeline.customers_full_load(i.changes))
+    return store.read("customers")
 
 
 def latest_customer_event(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,9 +79,8 @@ def silently_dropped_customers(spark: SparkSession, folder: str, as_of: str = pi
 
 
 def quarantine_customers(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> DataFrame:
-    """New customer rejections against the existing reject table."""
-    i = Inputs(spark, folder)
-    return pipeline.quarantine_customers(i.changes, i.rejections, as_of)
+    """Append new customer rejections to the reject table and return them."""
+    return refresh.refresh_step(spark, folder, "quarantine_customers", as_of)
 
 
 def merge_scd1_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,9 +91,8 @@ def merge_scd1_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customers_incremental(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> DataFrame:
-    """Stored customers refreshed from the change log (validated type-1 merge)."""
-    i = Inputs(spark, folder)
-    return pipeline.customers_incremental(i.customer_state, i.changes, as_of)
+    """Record invalid events, then write the refreshed customers (validated type-1 merge) and return them."""
+    return refresh.refresh_step(spark, folder, "customers_incremental", as_of)
 
 
 def customer_change_diff(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> DataFrame:
@@ -116,14 +118,11 @@ def customer_change_diff(spark: SparkSession, folder: str, as_of: str = pipeline
 
 def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """Change events no newer than the stored version (a merge ignores them)."""
-    from tidewater.operators.skew import salted_join, table_hot_keys
-
     i = Inputs(spark, folder)
     held = i.customer_state.select(F.col("customer_id").alias("document_id"), F.col("ingestion_timestamp").alias("held_timestamp"))
     events = i.changes.select("document_id", "event_timestamp")
-    hot = table_hot_keys(i.changes, "document_id")
     return (
-        salted_join(events, held, "document_id", "inner", hot=hot)
+        events.join(held, "document_id")
         .filter(F.col("event_timestamp") <= F.col("held_timestamp"))
         .select("document_id", "event_timestamp", "held_timestamp")
     )
@@ -164,3 +163,24 @@ def distinct_rejections(spark: SparkSession, folder: str, as_of: str = pipeline.
         F.lit("customers").alias("table_name"), F.col("document_id").alias("record_key"), "error_reason",
         F.col("_payload").alias("rejected_payload"),
     ).distinct()
+
+
+def customer_churn_by_month(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> DataFrame:
+    """Distinct customers deactivated per month of event time.
+
+    Only events that a refresh would accept count, one per document and
+    instant. A document's events are compared within a month, and with the
+    state in which the document left an earlier month, so that a document with
+    very many events is spread over its months.
+    """
+    log = Inputs(spark, folder).changes
+    events = log.groupBy("document_id", "event_timestamp").agg(F.max("data").alias("data"))
+    counted = quality.keep_valid(conform_customers(events), as_of).select(
+        "customer_id", F.trunc("ingestion_timestamp", "month").alias("month"), F.col("ingestion_timestamp").alias("at"),
+        F.coalesce("is_active", F.lit(False)).alias("active"))
+    ends = counted.groupBy("customer_id", "month").agg(F.max_by("active", "at").alias("active"))
+    carried = ends.select("customer_id", "month", F.lag("active").over(Window.partitionBy("customer_id").orderBy("month")).alias("carried"))
+    before = F.lag("active").over(Window.partitionBy("customer_id", "month").orderBy("at"))
+    left = counted.withColumn("before", before).join(carried, ["customer_id", "month"]).where(
+        ~F.col("active") & F.coalesce("before", "carried"))
+    return left.groupBy("month").agg(F.count_distinct("customer_id").alias("customers_left"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import model, reports
+from tidewater.operators.conform import conform_orders
+from tidewater.operators.dedup import dedup_orders
 from tidewater.plans import pipeline
 from tidewater.plans.inputs import Inputs
-from tidewater.schemas import DIM_CUSTOMERS, FACT_SALES, ORDERS
+from tidewater.schemas import DIM_CUSTOMERS, FACT_SALES
 from tidewater.session import new_run_dir
 from tidewater.sources.store import TableStore
 
@@ -16,14 +18,20 @@ FACT_CLUSTER = ["product_id", "customer_key"]
 FACT_BLOOM = ["customer_key"]
 
 
-def star(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF,
-         hot: list | None = None) -> tuple[DataFrame, DataFrame]:
-    """Dimension and fact of one refresh from the stored state (in memory)."""
+def star(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Dimension and fact of one refresh from the stored state (in memory).
+
+    Customers of the dimension are known customers, so orders meet them in one
+    join, in which adaptive execution splits a customer with very many orders.
+    """
+    dim, orders = _dimension_and_orders(spark, folder, as_of)
+    return dim, model.build_fact(orders, dim, as_of)
+
+
+def _dimension_and_orders(spark: SparkSession, folder: str, as_of: str) -> tuple[DataFrame, DataFrame]:
     i = Inputs(spark, folder)
     customers = pipeline.customers_incremental(i.customer_state, i.changes, as_of)
-    orders = pipeline.orders_incremental(spark.createDataFrame([], ORDERS), i.raw_orders, customers, as_of, hot)
-    dim = model.build_dimension(customers, as_of)
-    return dim, model.build_fact(orders, dim, as_of, hot)
+    return model.build_dimension(customers, as_of), conform_orders(dedup_orders(i.raw_orders), as_of)
 
 
 def _gold_store(spark: SparkSession, root: str) -> TableStore:
@@ -47,10 +55,9 @@ def gold_fact_sales(spark: SparkSession, folder: str, as_of: str = pipeline.AS_O
 
 
 def sales_view(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> DataFrame:
-    """The sales view of one in-memory refresh, salting the busiest customers."""
-    hot = pipeline.hot_customers(Inputs(spark, folder).raw_orders)
-    dim, fact = star(spark, folder, as_of, hot)
-    return model.sales_performance(fact, dim, hot)
+    """The sales view of one in-memory refresh."""
+    dim, orders = _dimension_and_orders(spark, folder, as_of)
+    return model.sales_of_orders(orders, dim)
 
 
 def sales_performance(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.dedup import dedup_orders, dedup_orders_normalized
 from tidewater.operators.merge import merge_insert_only_table
+from tidewater.operators.quality import orphans
 from tidewater.operators.reports import preview
-from tidewater.plans import pipeline
+from tidewater.plans import pipeline, refresh
 from tidewater.plans.inputs import Inputs
-from tidewater.schemas import ORDERS
+from tidewater.session import new_run_dir
 
 
 def orders_full_load(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> DataFrame:
-    """Positive-amount raw orders conformed into typed rows."""
-    return pipeline.orders_full_load(Inputs(spark, folder).raw_orders, as_of)
+    """Replace the stored orders by all positive-amount raw orders, conformed."""
+    i = Inputs(spark, folder)
+    store = refresh.open_store(spark, new_run_dir(spark, "full-load"), i.customer_state, i.rejections)
+    store.replace("orders", pipeline.orders_full_load(i.raw_orders, as_of))
+    return store.read("orders")
 
 
 def orders_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,20 +46,13 @@ def order_version_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Raw orders whose customer id (as stored) has no stored customer."""
-    from tidewater.operators.skew import salted_join, table_hot_keys
-
     i = Inputs(spark, folder)
-    hot = table_hot_keys(i.raw_orders, "customer_id")
-    parent = i.customer_state.select("customer_id")
-    return salted_join(i.raw_orders, parent, "customer_id", "left_anti", hot=hot).select(*i.raw_orders.columns)
+    return orphans(i.raw_orders, i.customer_state.select("customer_id"), "customer_id")
 
 
 def quarantine_orders(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> DataFrame:
-    """New order rejections after the customer merge."""
-    i = Inputs(spark, folder)
-    customers = pipeline.customers_incremental(i.customer_state, i.changes, as_of)
-    hot = pipeline.hot_customers(i.raw_orders)
-    return pipeline.quarantine_orders(i.raw_orders, customers, i.rejections, as_of, hot)
+    """Append new order rejections to the reject table, after the customer merge, and return them."""
+    return refresh.refresh_step(spark, folder, "quarantine_orders", as_of)
 
 
 def merge_insert_only(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,11 +65,8 @@ def merge_insert_only(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orders_incremental(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> DataFrame:
-    """Orders loaded into an empty orders table after the customer merge."""
-    i = Inputs(spark, folder)
-    customers = pipeline.customers_incremental(i.customer_state, i.changes, as_of)
-    target = spark.createDataFrame([], ORDERS)
-    return pipeline.orders_incremental(target, i.raw_orders, customers, as_of)
+    """Append orders of known customers to an empty orders table, after the merge and the audits, and return them."""
+    return refresh.refresh_step(spark, folder, "orders_incremental", as_of)
 
 
 def raw_orders_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:

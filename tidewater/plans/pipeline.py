@@ -84,8 +84,7 @@ def quarantine_customers(log: DataFrame, rejections: DataFrame, as_of, rejected_
     )
 
 
-def quarantine_orders(raw: DataFrame, customers: DataFrame, rejections: DataFrame, as_of,
-                      hot: list | None = None) -> DataFrame:
+def quarantine_orders(raw: DataFrame, customers: DataFrame, rejections: DataFrame, as_of) -> DataFrame:
     """New order rejections: raw orders (any amount) whose raw customer id is unknown.
 
     The raw, untrimmed id is compared, so a padded id is an orphan here even
@@ -100,7 +99,6 @@ def quarantine_orders(raw: DataFrame, customers: DataFrame, rejections: DataFram
         on="customer_id",
         payload_cols=ORDER_PAYLOAD,
         as_of=as_of,
-        hot=hot,
     )
 
 
@@ -109,34 +107,14 @@ def orders_full_load(raw: DataFrame, as_of) -> DataFrame:
     return conform_orders(keep_positive(raw), as_of)
 
 
-def hot_customers(raw: DataFrame) -> list:
-    """Customers holding a large share of the raw order lines (a short list).
-
-    Found on a sample of one column of the stored raw orders, so it costs a
-    narrow scan and never recomputes a joined lineage; reused while the raw
-    table's files are unchanged.
-    """
-    from tidewater.functions.text import trim_ws
-    from tidewater.operators.skew import table_hot_keys
-
-    return table_hot_keys(raw, trim_ws("customer_id"), "customer_id")
-
-
-def order_source(raw: DataFrame, customers: DataFrame, as_of, hot: list | None = None) -> DataFrame:
+def order_source(raw: DataFrame, customers: DataFrame, as_of) -> DataFrame:
     """Deduplicated, conformed orders of known customers (trimmed id match)."""
-    from tidewater.operators.skew import salted_join
-
-    conformed = conform_orders(dedup_orders(raw), as_of)
-    ids = customers.select("customer_id")
-    if hot:
-        return salted_join(conformed, ids, "customer_id", "left_semi", hot=hot).select(*conformed.columns)
-    return with_parent(conformed, ids, "customer_id")
+    return with_parent(conform_orders(dedup_orders(raw), as_of), customers.select("customer_id"), "customer_id")
 
 
-def orders_incremental(target: DataFrame, raw: DataFrame, customers: DataFrame, as_of,
-                       hot: list | None = None) -> DataFrame:
+def orders_incremental(target: DataFrame, raw: DataFrame, customers: DataFrame, as_of) -> DataFrame:
     """Orders to append: known-customer orders whose order_id is new to the target."""
-    return merge_insert_only(target, order_source(raw, customers, as_of, hot), ["order_id"])
+    return merge_insert_only(target, order_source(raw, customers, as_of), ["order_id"])
 
 
 def visible_before(log: DataFrame, raw: DataFrame, t) -> tuple[DataFrame, DataFrame]:

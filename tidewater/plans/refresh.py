@@ -10,6 +10,8 @@ arrives and future signups load once time passes them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from tidewater.plans.inputs import Inputs
 from tidewater.schemas import CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, ORDERS, REJECTIONS
 from tidewater.session import new_run_dir
 from tidewater.sources.store import TableStore
+from tidewater.sources.views import publish_layers
 
 
 def open_store(spark: SparkSession, root: str, customer_state: DataFrame, rejections: DataFrame) -> TableStore:
@@ -42,33 +45,95 @@ def run_label(n: int) -> str:
     return f"{n:04d}"
 
 
-def refresh(store: TableStore, log: DataFrame, raw: DataFrame, as_of, run: int) -> DataFrame:
-    """One refresh at ``as_of``; returns the rebuilt fact as written.
+class Refresh:
+    """One refresh of a store's tables at ``as_of``, step by step.
 
     ``run`` numbers the refresh within the store: it names the appended files
     and the new table versions, so it must be new to the store. Retrying a
     failed refresh with the same number rewrites only that run's own output.
+    Each step writes its table and returns the rows it wrote.
     """
-    label = run_label(run)
-    hot = pipeline.hot_customers(raw)
-    store.append("rejections", pipeline.quarantine_customers(log, store.read_appended("rejections"), as_of),
-                 run=f"{label}-customers")
 
-    store.replace("customers", pipeline.customers_incremental(store.read("customers"), log, as_of), version=run)
-    customers = store.read("customers")
+    STEPS = ("quarantine_customers", "customers_incremental", "quarantine_orders", "orders_incremental",
+             "gold_dim_customers", "gold_fact_sales")
+    TABLES = dict(zip(STEPS, ("rejections", "customers", "rejections", "orders", "dim_customers", "fact_sales")))
+
+    def __init__(self, store: TableStore, log: DataFrame, raw: DataFrame, as_of, run: int):
+        self.store, self.log, self.raw, self.as_of, self.run, self.label = store, log, raw, as_of, run, run_label(run)
+
+    def until(self, last: str = "gold_fact_sales") -> DataFrame:
+        """Do all steps up to ``last`` and return what it wrote."""
+        for name in self.STEPS[: self.STEPS.index(last) + 1]:
+            written = getattr(self, name)()
+        return written
+
+    def _append(self, name: str, rows: DataFrame, run: str) -> DataFrame:
+        self.store.append(name, rows, run=run)
+        return self.store.read_appended(name, runs=[run])
+
+    def _replace(self, name: str, rows: DataFrame, **layout) -> DataFrame:
+        return self.store.read(name, version=self.store.replace(name, rows, version=self.run, **layout))
+
+    def quarantine_customers(self) -> DataFrame:
+        known = self.store.read_appended("rejections")
+        return self._append("rejections", pipeline.quarantine_customers(self.log, known, self.as_of), f"{self.label}-customers")
+
+    def customers_incremental(self) -> DataFrame:
+        return self._replace("customers", pipeline.customers_incremental(self.store.read("customers"), self.log, self.as_of))
+
+    def quarantine_orders(self) -> DataFrame:
+        known = self.store.read_appended("rejections")
+        rows = pipeline.quarantine_orders(self.raw, self.store.read("customers"), known, self.as_of)
+        return self._append("rejections", rows, f"{self.label}-orders")
+
+    def orders_incremental(self) -> DataFrame:
+        rows = pipeline.orders_incremental(self.store.read_appended("orders"), self.raw, self.store.read("customers"), self.as_of)
+        return self._append("orders", rows, self.label)
+
+    def gold_dim_customers(self) -> DataFrame:
+        return self._replace("dim_customers", model.build_dimension(self.store.read("customers"), self.as_of))
+
+    def gold_fact_sales(self) -> DataFrame:
+        fact = model.build_fact(self.store.read_appended("orders"), self.store.read("dim_customers"), self.as_of)
+        return self._replace("fact_sales", fact, partition_by=FACT_PARTITION, cluster_by=FACT_CLUSTER, bloom_by=FACT_BLOOM)
+
+
+def refresh(store: TableStore, log: DataFrame, raw: DataFrame, as_of, run: int) -> DataFrame:
+    """One whole refresh; returns the rebuilt fact as written."""
+    return Refresh(store, log, raw, as_of, run).until()
+
 
-    store.append("rejections", pipeline.quarantine_orders(raw, customers, store.read_appended("rejections"), as_of, hot),
-                 run=f"{label}-orders")
+def next_run(store: TableStore) -> int:
+    """A number that no finished step of an earlier refresh has used."""
+    done = [v for name in ("customers", "dim_customers", "fact_sales") for v in store.versions(name)]
+    return max(done + [int(label[:4]) for name in ("rejections", "orders") for label in store.runs(name)], default=0) + 1
 
-    orders = store.read_appended("orders")
-    store.append("orders", pipeline.orders_incremental(orders, raw, customers, as_of, hot), run=label)
-    orders = store.read_appended("orders")
 
-    store.replace("dim_customers", model.build_dimension(customers, as_of), version=run)
-    dim = store.read("dim_customers")
-    store.replace("fact_sales", model.build_fact(orders, dim, as_of, hot), partition_by=FACT_PARTITION,
-                  cluster_by=FACT_CLUSTER, bloom_by=FACT_BLOOM, version=run)
-    return store.read("fact_sales")
+def refresh_step(spark: SparkSession, folder: str, last: str, as_of: str = pipeline.AS_OF) -> DataFrame:
+    """Refresh fresh tables up to the step ``last`` and return the rows it wrote."""
+    i = Inputs(spark, folder)
+    store = open_store(spark, new_run_dir(spark, "refresh"), i.customer_state, i.rejections)
+    return Refresh(store, i.changes, i.raw_orders, as_of, 1).until(last)
+
+
+def refresh_run_log(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> DataFrame:
+    """Rows written and time taken by each step of one full refresh."""
+    i = Inputs(spark, folder)
+    store = open_store(spark, new_run_dir(spark, "refresh"), i.customer_state, i.rejections)
+    run, log = Refresh(store, i.changes, i.raw_orders, as_of, 1), []
+    for number, name in enumerate(Refresh.STEPS, start=1):
+        table, before = Refresh.TABLES[name], store.read("customers").select("customer_id", F.col("ingestion_timestamp").alias("held"))
+        started = dt.datetime.now(dt.timezone.utc)
+        written = getattr(run, name)()
+        seconds = (dt.datetime.now(dt.timezone.utc) - started).total_seconds()
+        inserted, updated = written.count(), 0
+        after = store.read_appended(table).count() if table in ("rejections", "orders") else inserted
+        if table == "customers":  # a merge deletes nothing
+            inserted -= before.count()
+            updated = written.join(before, "customer_id").where("ingestion_timestamp > held").count()
+        log.append((number, name, inserted, updated, after, started, seconds))
+    return spark.createDataFrame(log, "step_number int, step string, rows_inserted bigint, rows_updated bigint, "
+                                      "rows_after bigint, started_at timestamp, duration_seconds double")
 
 
 def run_refreshes(spark: SparkSession, folder: str, runs: list[tuple[str, bool]]) -> TableStore:
@@ -81,10 +146,15 @@ def run_refreshes(spark: SparkSession, folder: str, runs: list[tuple[str, bool]]
     return store
 
 
-def full_refresh(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> DataFrame:
-    """Run the whole refresh once and return the rebuilt fact."""
-    store = run_refreshes(spark, folder, [(as_of, False)])
-    return store.read("fact_sales")
+def full_refresh(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF, root: str | None = None) -> DataFrame:
+    """Run the whole refresh once and return the rebuilt fact.
+
+    With ``root``, tables last there: each call goes on from what the last one
+    left. Without it, the refresh starts from the folder's stored state.
+    """
+    i = Inputs(spark, folder)
+    store = open_store(spark, root or new_run_dir(spark, "refresh"), i.customer_state, i.rejections)
+    return refresh(store, i.changes, i.raw_orders, as_of, next_run(store))
 
 
 def refresh_rerun(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> DataFrame:
@@ -112,6 +182,16 @@ def refresh_two_runs(spark: SparkSession, folder: str) -> DataFrame:
     return run_refreshes(spark, folder, TWO_RUNS).read("customers")
 
 
+def sales_view_after_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales view, published after the first of two refreshes and read by name after the second."""
+    i, (first, second) = Inputs(spark, folder), TWO_RUNS
+    store = open_store(spark, new_run_dir(spark, "refresh"), i.customer_state, i.rejections)
+    refresh(store, *pipeline.visible_before(i.changes, i.raw_orders, first[0]), first[0], 1)
+    publish_layers(spark, store)
+    refresh(store, i.changes, i.raw_orders, second[0], 2)
+    return spark.table("gold_sales_performance")
+
+
 def quarantine_two_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Reject rows added by the two refreshes of ``refresh_two_runs``."""
     store = run_refreshes(spark, folder, TWO_RUNS)

@@ -27,9 +27,13 @@ class WorkflowFailed(RuntimeError):
 
 def scheduled_run(spark: SparkSession, folder: str, requests: DataFrame,
                   fetcher: Callable[[DataFrame], DataFrame] | None = None,
-                  as_of: str = pipeline.AS_OF, landing_root: str | None = None) -> DataFrame:
+                  as_of: str = pipeline.AS_OF, landing_root: str | None = None,
+                  tables_root: str | None = None) -> DataFrame:
     """Run fetch-and-land, then the full refresh; returns the run log.
 
+    Give every run the same ``tables_root``, so that customers, orders and
+    rejections last from one to the next.
+
     The log has one row per completed step with the rows it produced.
     """
     landing_root = landing_root or new_run_dir(spark, "landing")
@@ -37,7 +41,7 @@ def scheduled_run(spark: SparkSession, folder: str, requests: DataFrame,
     log: list[tuple] = []
     steps = [
         ("fetch_and_land", lambda: fetch_and_land(requests, landing_root, fetcher)),
-        ("full_refresh", lambda: refresh.full_refresh(spark, folder, as_of)),
+        ("full_refresh", lambda: refresh.full_refresh(spark, folder, as_of, tables_root)),
     ]
     for name, step in steps:
         try:

@@ -69,10 +69,10 @@ FACT_SALES = T.StructType([
 # Only the fields the customers table uses are declared; others are ignored.
 CUSTOMER_DOCUMENT = T.StructType([
     T.StructField("fields", T.StructType([
-        T.StructField("name", T.StructType([T.StructField("stringValue", T.StringType())])),
-        T.StructField("email", T.StructType([T.StructField("stringValue", T.StringType())])),
+        T.StructField("name", T.StructType([T.StructField("stringValue", T.VariantType())])),
+        T.StructField("email", T.StructType([T.StructField("stringValue", T.VariantType())])),
         T.StructField("active", T.StructType([T.StructField("booleanValue", T.BooleanType())])),
-        T.StructField("signup_date", T.StructType([T.StructField("timestampValue", T.StringType())])),
+        T.StructField("signup_date", T.StructType([T.StructField("timestampValue", T.VariantType())])),
     ])),
 ])
 

@@ -9,6 +9,9 @@ being read, so:
 * replaced tables (Silver customers, dimension, fact) are written to a new
   ``<table>/v=<n>/`` folder and readers take the highest version.
 
+Readers see only folders whose write has committed (Spark then leaves a
+``_SUCCESS`` file), so a failed write changes nothing for them.
+
 A table may start from a seed (an existing table from earlier runs), which
 is read in place and never copied. One writer per table is assumed.
 """
@@ -27,6 +30,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.seeds = dict(seeds or {})
         self.schemas = dict(schemas or {})
+        self._views: dict[str, tuple[str, bool]] = {}
 
     # -- paths -------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -41,7 +45,8 @@ class TableStore:
         p, fs = self._fs(path)
         if not fs.exists(p):
             return []
-        names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+        done = lambda folder: fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))
+        names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() and done(s.getPath())]
         return [n[len(prefix):] for n in names if n.startswith(prefix)]
 
     def versions(self, name: str) -> list[int]:
@@ -90,11 +95,22 @@ class TableStore:
                 out = out.withColumn("run", F.lit(None).cast("string"))
         return out
 
+    # -- views -------------------------------------------------------------
+    def publish(self, name: str, view: str, appended: bool = False) -> None:
+        """Name a table for SQL; later writes of this store show under the same name."""
+        self._views[name] = (view, appended)
+        (self.read_appended(name) if appended else self.read(name)).createOrReplaceTempView(view)
+
+    def _written(self, name: str) -> None:
+        if name in self._views:
+            self.publish(name, *self._views[name])
+
     # -- writes ------------------------------------------------------------
     def append(self, name: str, df: DataFrame, run: str) -> None:
         """Add rows as the files of run ``run`` (a retry replaces them)."""
         cols = self.schema(name).fieldNames()
         df.select(*cols).write.mode("overwrite").parquet(f"{self.path(name)}/run={run}")
+        self._written(name)
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
                 cluster_by: list[str] | None = None, version: int | None = None,
@@ -110,4 +126,5 @@ class TableStore:
             write_clustered(df, target, partition_by or [], cluster_by or [], bloom_by=bloom_by or ())
         else:
             df.write.mode("overwrite").parquet(target)
+        self._written(name)
         return v

@@ -1,37 +1,38 @@
 """Named views over the layer tables, for SQL users and dashboards.
 
-A view is a lazy query: it always reflects the latest files of the tables it
-reads, because each store read lists the current version.
+Tables are published by name through their store, which points the name at
+each new version as it is committed. The report views are SQL text over those
+names, so they show the latest refresh without being published again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tidewater.operators import model, reports
 from tidewater.sources.store import TableStore
 
+#: View name by table; appended tables show all of their runs.
+REPLACED = {"customers": "silver_customers", "dim_customers": "gold_dim_customers", "fact_sales": "gold_fact_sales"}
+APPENDED = {"orders": "silver_orders", "rejections": "quarantine_invalid_records"}
 
-def publish_view(spark: SparkSession, name: str, query: DataFrame) -> DataFrame:
-    """Register ``query`` under ``name`` for SQL and return it as a table."""
-    query.createOrReplaceTempView(name)
-    return spark.table(name)
+SALES_PERFORMANCE = """
+SELECT order_id, product_id, amount, order_date, customer_name, customer_email
+FROM gold_fact_sales JOIN gold_dim_customers USING (customer_key)
+"""
+
+PLATFORM_HEALTH = """
+SELECT table_name, error_reason, count(*) AS error_count, max(rejected_at) AS last_error_detected
+FROM quarantine_invalid_records GROUP BY table_name, error_reason
+"""
 
 
 def publish_layers(spark: SparkSession, store: TableStore) -> list[str]:
-    """Register the Silver, quarantine and Gold tables and the two report views."""
-    dim = store.read("dim_customers")
-    fact = store.read("fact_sales")
-    reject = store.read_appended("rejections")
-    views = {
-        "silver_customers": store.read("customers"),
-        "silver_orders": store.read_appended("orders"),
-        "quarantine_invalid_records": reject,
-        "gold_dim_customers": dim,
-        "gold_fact_sales": fact,
-        "gold_sales_performance": model.sales_performance(fact, dim),
-        "gold_platform_health": reports.platform_health(reject),
-    }
-    for name, df in views.items():
-        publish_view(spark, name, df)
-    return sorted(views)
+    """Publish the silver, quarantine and gold tables and the two report views; returns their names."""
+    for table, view in REPLACED.items():
+        store.publish(table, view)
+    for table, view in APPENDED.items():
+        store.publish(table, view, appended=True)
+    reports = {"gold_sales_performance": SALES_PERFORMANCE, "gold_platform_health": PLATFORM_HEALTH}
+    for view, text in reports.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {text}")
+    return sorted([*REPLACED.values(), *APPENDED.values(), *reports])
