@@ -74,7 +74,7 @@ def fit(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str
     rows = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(marks, "_id").select("_id", "_label", "_text")
     taken = rows.select(F.xxhash64("_id", "_text").alias("place"), "_label", measure("_text")["x"].alias("x")).limit(2 * most).collect()
     taken.sort(key=lambda r: (r["place"], r["_label"]))
-    x = np.array([r["x"] for r in taken]).reshape(len(taken), -1)
+    x = np.array([r["x"] for r in taken]).reshape(len(taken), len(features(None)))
     return train(x, np.array([r["_label"] >= 0.5 for r in taken], bool))
 
 
