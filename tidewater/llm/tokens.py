@@ -11,7 +11,8 @@ are cut there first and each distinct piece is counted once per worker.
 
 from __future__ import annotations
 
-from functools import lru_cache, partial
+from functools import partial
+from hashlib import sha256
 
 import regex
 from pyspark.sql import Column, SparkSession
@@ -83,14 +84,17 @@ class _PieceCounts(dict):
         return n
 
 
-@lru_cache(maxsize=1)
-def _pieces(model: str, whole: frozenset[str]) -> _PieceCounts:
-    return _PieceCounts(Tokenizer.from_str(model), whole)
+#: What this worker has counted so far, by digest of the tokenizer file; outlives a task.
+_COUNTED: dict[str, _PieceCounts] = {}
 
 
-def count_tokens(raw: bytes | None, model: str, whole: frozenset[str]) -> tuple[int, int]:
+def count_tokens(raw: bytes | None, digest: str, model: str, whole: frozenset[str]) -> tuple[int, int]:
     """Bytes and tokens of a text; both 0 for null."""
-    return len(raw or b""), sum(map(_pieces(model, whole).__getitem__, spaced_words(raw)))
+    pieces = _COUNTED.get(digest)
+    if pieces is None:
+        _COUNTED.clear()
+        pieces = _COUNTED[digest] = _PieceCounts(Tokenizer.from_str(model), whole)
+    return len(raw or b""), sum(map(pieces.__getitem__, spaced_words(raw)))
 
 
 def token_counter(spark: SparkSession, path: str):
@@ -102,8 +106,8 @@ def token_counter(spark: SparkSession, path: str):
     """
     with open(path, encoding="utf-8") as file:
         model = file.read()
-    tokenizer = Tokenizer.from_str(model)
-    return analyser(spark, partial(count_tokens, model=model, whole=whole_words(tokenizer)), "n_bytes long, n_tokens long")
+    count = partial(count_tokens, digest=sha256(model.encode()).hexdigest(), model=model, whole=whole_words(Tokenizer.from_str(model)))
+    return analyser(spark, count, "n_bytes long, n_tokens long")
 
 
 def is_over(counts: Column, limit: int = 2048) -> Column:
