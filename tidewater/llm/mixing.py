@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.running import running_total, slices_for
+from tidewater.llm.running import SLICE_ROWS, running_total, slices_for
 from tidewater.llm.text import fresh_name, written
 
 #: How often a document can be in the mix.
@@ -55,7 +55,7 @@ def source_targets(sizes: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), most_co
         "source", "source_size", F.least(F.col("level") * F.col("weight"), limit.cast("double")).alias("target"))
 
 
-def fair_mix(sizes: DataFrame, targets: DataFrame, *, most_copies: int = MOST_COPIES, slice_rows: int = 50_000) -> DataFrame:
+def fair_mix(sizes: DataFrame, targets: DataFrame, *, most_copies: int = MOST_COPIES, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """``source``, ``copy``, ``last_place``: how far the mix gets in each pass through a source.
 
     ``sizes`` has one row per document: ``source``, ``size`` in words and its

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.text import fresh_name
 
 #: Rows that one slice of an order holds on average.
-SLICE_ROWS = 50_000
+SLICE_ROWS = 10_000
 
 
 def slices_for(rows: int, slice_rows: int = SLICE_ROWS) -> int:
