@@ -103,19 +103,20 @@ def fit(labelled: DataFrame, *, text: str = "text", label: str = "lang", key: st
     Without any labelled row, every language is ``und``.
     """
     rows = sample(labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(key, text, label), key, most)
-    count = analyser(labelled.sparkSession, _sparse, "buckets array<int>, counts array<int>")
+    count = analyser(labelled.sparkSession, _sparse, "buckets binary, counts binary")
     taken = rows.select(F.xxhash64(key).alias("place"), label, count(text).alias("found")).collect()
     taken.sort(key=lambda r: (r["place"], r[label]))
     counts = np.zeros((len(taken), BUCKETS), np.float32)
     for row, found in zip(counts, taken):
-        row[found["found"]["buckets"]] = found["found"]["counts"]
+        row[np.frombuffer(found["found"]["buckets"], "<u2")] = np.frombuffer(found["found"]["counts"], "<f4")
     return train(counts, [r[label] for r in taken])
 
 
-def _sparse(raw: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+def _sparse(raw: bytes | None) -> tuple[bytes, bytes]:
+    """Buckets in use and their counts, packed: as lists of numbers they would fill the driver."""
     counts = subwords(raw)
     buckets = np.flatnonzero(counts)
-    return buckets, counts[buckets]
+    return buckets.astype("<u2").tobytes(), counts[buckets].astype("<f4").tobytes()
 
 
 def predict(raw: bytes | None, model: LanguageModel) -> tuple[str, float, bool]:
