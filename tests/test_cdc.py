@@ -69,7 +69,7 @@ def test_change_log_rows_filter_decode_and_set_aside(spark):
         ("e7", None, "doc.v1.written", "2026-01-01T00:00:00Z", "(default)", good),
     ]
     ev = spark.createDataFrame(rows, "event_id string, subject string, type string, time string, database string, body binary")
-    log, aside = cdc.change_log_rows(ev)
+    log, aside = cdc.change_log_rows(cdc.captured_changes(ev))
     got = log.collect()
     assert [r["document_id"] for r in got] == ["cust-1", "cust-1"]
     assert str(got[0]["event_timestamp"]) == "2026-01-01 00:00:00.123456"

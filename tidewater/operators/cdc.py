@@ -16,9 +16,11 @@ import base64
 import datetime as dt
 import json
 import math
+from collections.abc import Callable
 
 import pandas as pd
 from google.protobuf.message import DecodeError
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -189,17 +191,82 @@ def _document(d) -> dict:
     return out
 
 
-def decode_body(body: bytes | None) -> str | None:
-    """JSON of the new document state, ``{}`` for a delete, None if undecodable."""
+def _state(body: bytes | None) -> dict | None:
+    """The new document state, empty for a delete, None if undecodable."""
     if body is None:
         return None
     msg = _event_message_class()()
     try:
         msg.ParseFromString(bytes(body))
-        state = _document(msg.value) if msg.HasField("value") else {}
+        return _document(msg.value) if msg.HasField("value") else {}
     except (DecodeError, OverflowError):  # malformed, or a time beyond the calendar
         return None
-    return json.dumps(state, ensure_ascii=False, separators=(", ", ": "))
+
+
+def decode_body(body: bytes | None) -> str | None:
+    """JSON of the new document state, ``{}`` for a delete, None if undecodable."""
+    state = _state(body)
+    return None if state is None else json.dumps(state, ensure_ascii=False, separators=(", ", ": "))
+
+
+#: Names of the value kinds by their key in the decoded document.
+KINDS = {
+    "booleanValue": "boolean", "integerValue": "integer", "doubleValue": "double", "referenceValue": "reference",
+    "mapValue": "map", "geoPointValue": "geo_point", "arrayValue": "array", "timestampValue": "timestamp",
+    "nullValue": "null", "stringValue": "string", "bytesValue": "bytes",
+}
+_FIELD_KINDS = T.StructType([
+    T.StructField("collection", T.StringType()),
+    T.StructField("fields", T.ArrayType(T.StructType([
+        T.StructField("field_path", T.StringType()), T.StructField("kind", T.StringType())]))),
+])
+
+
+def field_kinds(body: bytes | None) -> tuple[str | None, list[tuple[str, str]]]:
+    """A document's collection, and each path in it with the kinds of value found there.
+
+    A map's entry adds ``.name`` to the path and an array's elements add ``[]``.
+    """
+    state, found = _state(body) or {}, set()
+
+    def walk(path: str, value: dict) -> None:
+        for key, inner in value.items():
+            found.add((path, KINDS[key]))
+            if key == "mapValue":
+                for name, entry in inner["fields"].items():
+                    walk(f"{path}.{name}", entry)
+            elif key == "arrayValue":
+                for element in inner["values"]:
+                    walk(f"{path}[]", element)
+
+    for name, value in state.get("fields", {}).items():
+        walk(name, value)
+    return ([None, *state.get("name", "").split("/")])[-2], sorted(found)
+
+
+@F.pandas_udf(_FIELD_KINDS)
+def _kinds_of_bodies(bodies: pd.Series) -> pd.DataFrame:
+    found = [field_kinds(body) for body in bodies]
+    return pd.DataFrame({
+        "collection": pd.Series([c for c, _ in found], dtype=object),
+        "fields": [[{"field_path": p, "kind": k} for p, k in fields] for _, fields in found],
+    })
+
+
+def profile_fields(events: DataFrame) -> DataFrame:
+    """Events, first and last time by collection, field path and value kind.
+
+    Shows new fields and changed kinds of the source. An event delivered
+    more than once counts once.
+    """
+    from tidewater.session import ensure_importable
+
+    ensure_importable(events.sparkSession)
+    read = events.select("event_id", parse_instant("time").alias("seen"), _kinds_of_bodies.asNondeterministic()("body").alias("doc"))
+    fields = read.select("event_id", "seen", "doc.collection", F.explode("doc.fields").alias("f"))
+    once = fields.groupBy("collection", "f.field_path", "f.kind", "event_id").agg(F.min("seen").alias("first"), F.max("seen").alias("last"))
+    return once.groupBy("collection", "field_path", "kind").agg(
+        F.count("*").alias("events"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
 
 
 @F.pandas_udf(T.StringType())
@@ -235,17 +302,32 @@ def enforce_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return typed.filter(F.assert_true(ok, F.lit(f"required column is null: {', '.join(required)}")).isNull())
 
 
-def change_log_rows(events: DataFrame, collection: str = "customers") -> tuple[DataFrame, DataFrame]:
-    """(change-log rows, set-aside events) for raw change events.
+def captured_changes(events: DataFrame, collection: str = "customers") -> DataFrame:
+    """Matching events with their envelope and decoded body."""
+    return decode_changes(parse_envelope(select_changes(events, collection=collection)))
+
+
+def change_log_rows(captured: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(change-log rows, set-aside events) of ``captured_changes``.
 
-    Matching events are decoded; those with a time and a decodable body
-    become change-log rows (one per delivery), the others are set aside
-    with their reason instead of failing the load.
+    Events with a time and a decodable body become change-log rows (one per
+    delivery), the others are set aside with their reason instead of failing
+    the load.
     """
-    decoded = decode_changes(parse_envelope(select_changes(events, collection=collection)))
     good = F.col("event_timestamp").isNotNull() & F.col("data").isNotNull()
-    rows = enforce_schema(decoded.filter(good), CHANGE_LOG)
+    rows = enforce_schema(captured.filter(good), CHANGE_LOG)
     reason = F.when(F.col("event_timestamp").isNull(), F.lit("time_missing")).otherwise(F.lit("body_undecodable"))
-    aside = decoded.filter(~good).select("event_id", "subject", "type", "time", "database", "body",
-                                         reason.alias("reason"))
+    aside = captured.filter(~good).select("event_id", "subject", "type", "time", "database", "body",
+                                          reason.alias("reason"))
     return rows, aside
+
+
+def capture(events: DataFrame, log: Callable[[DataFrame], None], aside: Callable[[DataFrame], None]) -> None:
+    """Decode each matching event once, then hand change-log rows to ``log`` and the rest to ``aside``, which write them."""
+    captured = captured_changes(events).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows, rest = change_log_rows(captured)
+        log(rows)
+        aside(rest)
+    finally:
+        captured.unpersist()

@@ -8,14 +8,12 @@ boundary: enforce access in the catalog or storage layer.
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tidewater.functions.json import variant_text
 from tidewater.functions.masking import mask_email, mask_name
+from tidewater.functions.text import clean_email
 
 TAG_KEY = "sensitivity_tag"
 
@@ -86,44 +84,25 @@ def read_with_policy(df: DataFrame, table: str, role: str, policies: DataFrame)
     return df.select(*cols)
 
 
-def _set_string(doc: str | None, value: str | None, path: tuple[str, ...]) -> str | None:
-    if doc is None:
-        return None
-    try:
-        obj = json.loads(doc)
-    except ValueError:
-        return None
-    if value is None:
-        return doc
-    node = obj
-    for key in path[:-1]:
-        if not isinstance(node, dict) or not isinstance(node.get(key), dict):
-            return doc
-        node = node[key]
-    if not isinstance(node, dict) or not isinstance(node.get(path[-1]), str):
-        return doc
-    node[path[-1]] = value
-    return json.dumps(obj, ensure_ascii=False, separators=(",", ":"))
-
+def _entries(value: Column) -> Column:
+    """A JSON object's entries; null for any other value."""
+    return F.try_variant_get(value, "$", "map<string,variant>")
 
-_EMAIL_PATH = ("fields", "email", "stringValue")
 
-
-@F.pandas_udf(T.StringType())
-def _replace_email(docs: pd.Series, values: pd.Series) -> pd.Series:
-    return pd.Series([_set_string(d, v, _EMAIL_PATH) for d, v in zip(docs, values)], dtype=object)
+def _replaced(value: Column, path: tuple[str, ...], text: Column) -> Column:
+    """The variant ``value`` with the value at ``path``, which must exist, replaced by ``text``."""
+    if not path:
+        return text.cast("variant")
+    inside = lambda key, entry: F.when(key == path[0], _replaced(entry, path[1:], text)).otherwise(entry)
+    return F.to_variant_object(F.transform_values(_entries(value), inside))
 
 
 def mask_payload_email(payload: Column, apply: Column) -> Column:
-    """Payload JSON with ``fields.email.stringValue`` masked where ``apply``.
+    """Payload JSON with ``fields.email.stringValue`` masked where ``apply`` (trimmed, lower-cased, then the email mask).
 
-    The new string is computed in the JVM (trim, lower-case, email mask);
-    Python only puts it back into the document. Payloads that do not parse
-    become NULL; others are returned unchanged.
+    Payloads that do not parse become NULL; all others keep their JSON value.
     """
-    from tidewater.functions.json import json_string_at
-    from tidewater.functions.text import clean_email
-
-    email = json_string_at(payload, "$.fields.email.stringValue")
-    masked = F.when(apply, mask_email(clean_email(email)))
-    return _replace_email(payload, masked)
+    value = F.try_parse_json(payload)
+    email = variant_text(F.try_variant_get(value, "$.fields.email.stringValue", "variant"))
+    masked = _replaced(value, ("fields", "email", "stringValue"), mask_email(clean_email(email)))
+    return F.when(value.isNotNull(), F.when(apply & email.isNotNull(), F.to_json(masked)).otherwise(payload))

@@ -16,8 +16,9 @@ def merge_scd1(target: DataFrame, source: DataFrame, keys: Sequence[str], versio
     whole source row (NULL attributes included) only when its ``version_col``
     is strictly greater, else the target row stays; target keys absent from
     the source stay. Nothing is deleted. The source must hold one row per key
-    (``latest_per_key`` output); the merge is one full outer join choosing a
-    whole-row struct, so attributes are never mixed between versions.
+    (``latest_per_key`` output, whose partitioning the check reuses); a second
+    one fails the merge. One full outer join then chooses a whole-row struct,
+    so attributes are never mixed between versions.
 
     ``valid_col`` names a boolean source column; a source row where it is not
     true is ignored, exactly as if the source had been filtered first. Folding
@@ -31,6 +32,9 @@ def merge_scd1(target: DataFrame, source: DataFrame, keys: Sequence[str], versio
     if valid_col is not None:
         s_cols.append(F.coalesce(F.col(valid_col), F.lit(False)).alias("_sv"))
     s = source.select(*s_cols)
+    twice = F.raise_error(F.concat(F.lit("merge source holds a key twice: "), F.to_json(F.struct(*keys))))
+    s = s.groupBy(*keys).agg(*(F.any_value(c).alias(c) for c in s.columns if c not in keys), F.count("*").alias("_rows"))
+    s = s.where(F.when(F.col("_rows") > 1, twice.cast("boolean")).otherwise(True)).drop("_rows")
     joined = t.join(s, keys, "full_outer")
     usable = F.col("_s").isNotNull() if valid_col is None else F.col("_s").isNotNull() & F.col("_sv")
     newer = F.col("_t").isNull() | (F.col(f"_s.{version_col}") > F.col(f"_t.{version_col}"))

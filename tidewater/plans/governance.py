@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tidewater.operators import governance
 from tidewater.plans import gold
 from tidewater.plans.inputs import Inputs
-from tidewater.session import ensure_importable
 
 CUSTOMERS_TABLE = "silver.customers"
 SALES_VIEW = "gold.sales_performance"
@@ -36,6 +35,5 @@ def masked_sales_performance(spark: SparkSession, folder: str, role: str = "dash
 def mask_rejected_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Reject rows with clear-text emails inside customer payloads masked."""
     r = Inputs(spark, folder).rejections
-    ensure_importable(spark)
     masked = governance.mask_payload_email(F.col("rejected_payload"), F.col("table_name") == "customers")
     return r.select("table_name", "record_key", "error_reason", masked.alias("rejected_payload"), "rejected_at")

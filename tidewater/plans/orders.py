@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.dedup import dedup_orders, dedup_orders_normalized
 from tidewater.operators.merge import merge_insert_only_table
+from tidewater.operators.outcomes import order_outcomes
 from tidewater.operators.quality import orphans
 from tidewater.operators.reports import preview
 from tidewater.plans import pipeline, refresh
@@ -87,3 +88,9 @@ def referential_semi_join(spark: SparkSession, folder: str, as_of: str = pipelin
     i = Inputs(spark, folder)
     customers = pipeline.customers_incremental(i.customer_state, i.changes, as_of)
     return pipeline.order_source(i.raw_orders, customers, as_of)
+
+
+def raw_order_outcomes(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> DataFrame:
+    """Every raw order line accounted for per month: sold, or why it is missing from the sales fact."""
+    i = Inputs(spark, folder)
+    return order_outcomes(i.raw_orders, pipeline.customers_incremental(i.customer_state, i.changes, as_of))

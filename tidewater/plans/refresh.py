@@ -38,6 +38,8 @@ def open_store(spark: SparkSession, root: str, customer_state: DataFrame, reject
                "rejections": rejections.select(*REJECTIONS.fieldNames())},
         schemas={"customers": CUSTOMERS, "rejections": REJECTIONS, "orders": ORDERS,
                  "dim_customers": DIM_CUSTOMERS, "fact_sales": FACT_SALES},
+        descriptions={"dim_customers": "Active customers, one row each, rebuilt by every refresh.",
+                      "fact_sales": "Orders of active customers by order day, rebuilt by every refresh."},
     )
 
 

@@ -25,11 +25,12 @@ from pyspark.sql import types as T
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, seeds: dict[str, DataFrame] | None = None,
-                 schemas: dict[str, T.StructType] | None = None):
+                 schemas: dict[str, T.StructType] | None = None, descriptions: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seeds = dict(seeds or {})
         self.schemas = dict(schemas or {})
+        self.descriptions = dict(descriptions or {})
         self._views: dict[str, tuple[str, bool]] = {}
 
     # -- paths -------------------------------------------------------------
@@ -126,5 +127,21 @@ class TableStore:
             write_clustered(df, target, partition_by or [], cluster_by or [], bloom_by=bloom_by or ())
         else:
             df.write.mode("overwrite").parquet(target)
+        if name in self.descriptions:
+            self._describe(name)
         self._written(name)
         return v
+
+    # -- descriptions ------------------------------------------------------
+    def _describe(self, name: str) -> None:
+        """Keep the table's description beside its versions, in a file that table readers skip."""
+        path, fs = self._fs(f"{self.path(name)}/_description")
+        out = fs.create(path, True)
+        out.write(bytearray(self.descriptions[name].encode()))
+        out.close()
+
+    def description(self, name: str) -> str | None:
+        """What a stored table holds, as written with its latest version."""
+        path = f"{self.path(name)}/_description"
+        p, fs = self._fs(path)
+        return self.spark._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(fs.open(p)).decode() if fs.exists(p) else None
