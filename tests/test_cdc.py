@@ -76,3 +76,19 @@ def test_change_log_rows_filter_decode_and_set_aside(spark):
     assert sorted(r["reason"] for r in aside.collect()) == ["body_undecodable", "time_missing"]
     env = cdc.parse_envelope(ev).filter(F.col("event_id") == "e7").collect()[0]
     assert env["document_id"] == "unknown"
+
+
+def test_field_profile_walks_maps_and_arrays(spark):
+    message = cdc._event_message_class()()
+    message.value.name = "projects/p/databases/(default)/documents/carts/c1"
+    items = message.value.fields["items"].array_value.values
+    items.add().map_value.fields["price"].double_value = 1.5
+    items.add().string_value = "gift"
+    message.value.fields["unset"].SetInParent()  # a value without a kind
+    body = message.SerializeToString()
+    events = [("e1", "2026-01-02T00:00:00Z", body), ("e1", "2026-01-02T00:00:00Z", body), ("e2", None, body), ("e3", "2026-01-01T00:00:00Z", b"\xff")]
+    df = spark.createDataFrame(events, "event_id string, time string, body binary")
+    got = {(r["field_path"], r["kind"]): r for r in cdc.profile_fields(df).collect()}
+    assert set(got) == {("items", "array"), ("items[]", "map"), ("items[].price", "double"), ("items[]", "string")}
+    assert {r["collection"] for r in got.values()} == {"carts"} and {r["events"] for r in got.values()} == {2}
+    assert got["items", "array"]["first_seen"] == got["items", "array"]["last_seen"]

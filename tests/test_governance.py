@@ -56,3 +56,12 @@ def test_payload_email_masked_in_place(spark):
     assert json.loads(out[1][0]) == json.loads(rows[1][1])
     assert json.loads(out[2][0]) == json.loads(rows[2][1])
     assert out[3][0] is None
+
+
+def test_masking_keeps_nulls_and_nested_values(spark):
+    import json
+
+    doc = {"fields": {"email": {"stringValue": "ana@example.com", "other": None}, "gone": {"nullValue": None}, "list": [1, None, {"a": 1.5}]}, "z": None}
+    df = spark.createDataFrame([(json.dumps(doc),)], "p string")
+    doc["fields"]["email"]["stringValue"] = "XXXXX@example.com"
+    assert json.loads(df.select(governance.mask_payload_email(F.col("p"), F.lit(True)).alias("m")).first()["m"]) == doc

@@ -113,6 +113,15 @@ def union_rejections(*dfs: DataFrame) -> DataFrame:
     return out
 
 
+def recorded_payloads(existing: DataFrame, table: str) -> DataFrame:
+    """Key and canonical payload of a table's recorded rejections.
+
+    Recorded text that does not parse equals no payload, least of all a missing one.
+    """
+    payload = F.when(F.col("rejected_payload").isNotNull(), F.coalesce(canonical_json("rejected_payload"), F.lit("")))
+    return existing.filter(F.col("table_name") == table).select("record_key", payload.alias("rejected_payload"))
+
+
 def quarantine_rules(
     conformed: DataFrame,
     existing: DataFrame,
@@ -141,12 +150,7 @@ def quarantine_rules(
         )
         .distinct()
     )
-    # Recorded text that does not parse equals no payload, least of all a missing one.
-    recorded = existing.filter(F.col("table_name") == table).select(
-        "record_key", F.when(F.col("rejected_payload").isNotNull(), F.coalesce(canonical_json("rejected_payload"), F.lit("")))
-        .alias("rejected_payload")
-    )
-    fresh = unseen(candidates, recorded, ["record_key", "rejected_payload"])
+    fresh = unseen(candidates, recorded_payloads(existing, table), ["record_key", "rejected_payload"])
     return fresh.withColumn("rejected_at", stamp).select(*REJECTIONS.fieldNames())
 
 

@@ -64,11 +64,11 @@ def customers_incremental(state: DataFrame, log: DataFrame, as_of) -> DataFrame:
                       valid_col="_valid")
 
 
-def audited_changes(log: DataFrame) -> DataFrame:
-    """Change events conformed for auditing, keeping the document key and payload."""
+def audited_changes(log: DataFrame, *more: str) -> DataFrame:
+    """Change events conformed for auditing, keeping the document key, the payload and the columns ``more``."""
     from tidewater.operators.conform import customer_columns, extract_customer_fields
 
-    return extract_customer_fields(log).select("document_id", "event_timestamp", "data", *customer_columns())
+    return extract_customer_fields(log).select("document_id", "event_timestamp", "data", *more, *customer_columns())
 
 
 def quarantine_customers(log: DataFrame, rejections: DataFrame, as_of, rejected_at=None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what a query returns.
 
 Each ``sql/<name>.sql`` file computes the result of the query of the same
-name over views named after the tables; tests run both and compare them.
+name (or of another that returns the same) over views named after the tables; tests run both and compare them.
 """
 
 from __future__ import annotations
@@ -10,11 +10,11 @@ from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """Text of the reference SQL for query ``name``."""
-    return resources.files("tidewater.plans").joinpath("sql", f"{name}.sql").read_text()
+    """Text of the reference SQL for query ``name``.
 
-
-def available() -> list[str]:
-    """Names of the queries that have reference SQL."""
+    A file whose first line is ``-- after <file>`` goes on where that file ends.
+    """
     folder = resources.files("tidewater.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    text = folder.joinpath(f"{name}.sql").read_text()
+    first, _, rest = text.partition("\n")
+    return folder.joinpath(first.removeprefix("-- after ")).read_text() + rest if first.startswith("-- after ") else text

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import model
@@ -201,6 +201,24 @@ def quarantine_two_runs(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_appended("rejections", runs=labels)
 
 
+def first_seen(at: Column, first_run: str) -> Column:
+    """The first midnight run, not before ``first_run``, that sees something dated ``at``."""
+    return F.greatest(F.date_trunc("day", at) + F.expr("INTERVAL 1 DAY"), F.lit(first_run).cast("timestamp"))
+
+
+def daily_winners(log: DataFrame, first_run: str, last_run: str) -> DataFrame:
+    """Conformed events that are some daily run's newest of their document, from ``_run`` until ``_until``."""
+    last = F.lit(last_run).cast("timestamp")
+    staged = log.withColumn("_run", first_seen(F.col("event_timestamp"), first_run)).filter(F.col("_run") <= last)
+    winners = latest_per_key(staged, ["document_id", "_run"], CHANGE_ORDER)
+    following = F.lead("_run").over(Window.partitionBy("document_id").orderBy("_run"))
+    spans = winners.withColumn("_until", F.coalesce(following - F.expr("INTERVAL 1 DAY"), last))
+    return extract_customer_fields(spans).select(
+        F.col("document_id").alias("customer_id"), *customer_columns(),
+        F.col("event_timestamp").alias("ingestion_timestamp"), "_run", "_until",
+    )
+
+
 def replay_customers(state: DataFrame, log: DataFrame, first_run: str, last_run: str) -> DataFrame:
     """Customers after daily refreshes at every midnight from first_run to last_run.
 
@@ -215,24 +233,11 @@ def replay_customers(state: DataFrame, log: DataFrame, first_run: str, last_run:
     winner is merged if valid at that run; the newest such winner is the
     final merge source, applied with the usual strictly-newer guard.
     """
-    first = F.lit(first_run).cast("timestamp")
-    last = F.lit(last_run).cast("timestamp")
-    next_midnight = F.date_trunc("day", F.col("event_timestamp")) + F.expr("INTERVAL 1 DAY")
-    seen_at = F.greatest(next_midnight, first)
-    staged = log.withColumn("_run", seen_at).filter(F.col("_run") <= last)
-    winners = latest_per_key(staged, ["document_id", "_run"], CHANGE_ORDER)
-
-    w = Window.partitionBy("document_id").orderBy("_run")
-    newest_until = F.coalesce(F.lead("_run").over(w) - F.expr("INTERVAL 1 DAY"), last)
-    spans = winners.withColumn("_until", newest_until)
-    typed = extract_customer_fields(spans).select(
-        F.col("document_id").alias("customer_id"), *customer_columns(),
-        F.col("event_timestamp").alias("ingestion_timestamp"), "_until",
-    )
+    typed = daily_winners(log, first_run, last_run)
     # Newest winner that is valid at the last run it is newest in; the
     # ordering key is NULL for invalid winners, which rank lowest.
     valid_version = F.when(all_pass(CUSTOMER_RULES, F.col("_until")), F.col("ingestion_timestamp"))
-    ranked = typed.withColumn("_valid_version", valid_version).drop("_until")
+    ranked = typed.withColumn("_valid_version", valid_version).drop("_run", "_until")
     source = latest_per_key(ranked, ["customer_id"], ["_valid_version"]).withColumn(
         "_valid", F.col("_valid_version").isNotNull())
     return merge_scd1(state.select(*CUSTOMERS.fieldNames()), source, ["customer_id"], "ingestion_timestamp",

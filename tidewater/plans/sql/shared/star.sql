@@ -42,5 +42,3 @@ fact AS (SELECT order_id, customer_id AS customer_key, product_id, amount, order
                 CAST(order_date AS DATE) AS order_date, TIMESTAMPTZ '2026-07-01 00:00:00+00' AS ingestion_timestamp
          FROM loaded WHERE customer_id IN (SELECT customer_key FROM dim)),
 sales AS (SELECT f.order_id, f.product_id, f.amount, f.order_date, d.customer_name, d.customer_email
-          FROM fact f JOIN dim d ON f.customer_key = d.customer_key)
-SELECT * FROM fact
