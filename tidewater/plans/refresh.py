@@ -162,18 +162,16 @@ def full_refresh(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF,
 def refresh_rerun(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> DataFrame:
     """Rows a second identical refresh adds, removes or changes (empty when idempotent)."""
     store = run_refreshes(spark, folder, [(as_of, False), (as_of, False)])
-    first = [run_label(1), f"{run_label(1)}-customers", f"{run_label(1)}-orders"]
-
-    def changed(before: DataFrame, after: DataFrame, table: str, key: str) -> DataFrame:
-        diff = after.exceptAll(before).unionByName(before.exceptAll(after))
-        return diff.select(F.lit(table).alias("table_name"), F.col(key).alias("record_key"))
-
-    rej_before = store.read_appended("rejections", runs=first).unionByName(store.seeds["rejections"])
-    rej_diff = changed(rej_before, store.read_appended("rejections"), "quarantine", "record_key")
-    cust_diff = changed(store.read("customers", version=1), store.read("customers", version=2),
-                        "customers", "customer_id").distinct()
-    ord_diff = changed(store.read_appended("orders", runs=first), store.read_appended("orders"), "orders", "order_id")
-    return rej_diff.unionByName(cust_diff).unionByName(ord_diff)
+    def keys(rows: DataFrame, name: str, key: str) -> DataFrame:
+        return rows.select(F.lit(name).alias("table_name"), F.col(key).alias("record_key"))
+
+    # Appended tables keep each run's rows apart: those of the second run are all that it changed there.
+    before, after = (store.read("customers", version=v).select("customer_id", F.struct(*CUSTOMERS.fieldNames()).alias(f"_v{v}")) for v in (1, 2))
+    customers = before.join(after, "customer_id", "full_outer").where(~F.col("_v1").eqNullSafe(F.col("_v2")))
+    label = run_label(2)
+    rejections = store.read_appended("rejections", runs=[f"{label}-customers", f"{label}-orders"])
+    return keys(rejections, "quarantine", "record_key").unionByName(keys(customers, "customers", "customer_id")).unionByName(
+        keys(store.read_appended("orders", runs=[label]), "orders", "order_id"))
 
 
 TWO_RUNS = [("2026-01-01 00:00:00", True), (pipeline.AS_OF, False)]
