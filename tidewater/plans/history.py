@@ -95,7 +95,7 @@ def recorded_rejections(log: DataFrame, raw: DataFrame, arrivals: DataFrame, rej
     recorded = rejections.where("table_name = 'orders'").select(F.col("record_key").alias("id"))
     fresh = unknown.join(recorded, "id", "left_anti").withColumn("_first", F.min("run").over(Window.partitionBy("id"))).where(F.col("run") == F.col("_first"))
     orders = fresh.select(F.lit("orders").alias("table_name"), F.col("id").alias("record_key"), F.lit(CUSTOMER_NOT_FOUND).alias("error_reason"),
-                          F.to_json(F.struct(*pipeline.ORDER_PAYLOAD)).alias("rejected_payload"), F.col("run").alias("rejected_at"))
+                          F.to_json(F.struct(*pipeline.ORDER_PAYLOAD), {"ignoreNullFields": "false"}).alias("rejected_payload"), F.col("run").alias("rejected_at"))
     return customers.select(*REJECTIONS.fieldNames()).unionByName(orders)
 
 

@@ -162,6 +162,7 @@ def full_refresh(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF,
 def refresh_rerun(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> DataFrame:
     """Rows a second identical refresh adds, removes or changes (empty when idempotent)."""
     store = run_refreshes(spark, folder, [(as_of, False), (as_of, False)])
+
     def keys(rows: DataFrame, name: str, key: str) -> DataFrame:
         return rows.select(F.lit(name).alias("table_name"), F.col(key).alias("record_key"))
 
