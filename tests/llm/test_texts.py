@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tidewater.llm import language, licenses, quality, repetition, tokens
+from tidewater.llm.samples import sample
 from tidewater.llm.text import analyser
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -101,3 +102,10 @@ def test_quality_without_labels_keeps_everything(spark, documents, odd_texts):
 def test_analysers_take_empty_tables(spark, documents):
     count = analyser(spark, lambda raw: (len(raw or b""),), "n long")
     assert documents([]).select(count("text")).count() == 0
+
+
+def test_samples_repeat_and_keep_their_bound(spark):
+    rows = spark.range(20_000)
+    first, second = ({r.id for r in sample(rows.repartition(n), "id", 1000).collect()} for n in (3, 7))
+    assert first == second and 800 < len(first) <= 1000
+    assert sample(rows, "id", 20_000).count() == 20_000

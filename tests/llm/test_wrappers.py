@@ -1,6 +1,6 @@
 """Main text of made-up pages, and the wrappers behind it."""
 
-from tidewater.llm.wrappers import article_slots, expression, main_text, merge, shape
+from tidewater.llm.wrappers import article_slots, expression, infer_wrappers, main_text, merge, shape
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="<p>no</p>";</script></head><body>
 <nav><ul><li><a href="/a">Home</a></li><li><a href="/b">News</a></li></ul></nav><div class="cookie-notice">We use cookies</div>
@@ -41,3 +41,13 @@ def test_deep_and_broken_markup(spark):
     text, _ = texts(spark, [("https://c.example/", deep)])[0]
     assert text.startswith("deep")
     assert texts(spark, []) == {}
+
+
+def test_a_host_with_many_shapes_is_aligned_in_small_groups(spark):
+    """Each page has another subset of the same elements, so every shape is different."""
+    tags = ["h1", "p", "ul", "table", "pre", "dl"]
+    rows = [("h", "<body>" + "".join(f"<{t}>x</{t}>" for i, t in enumerate(tags) if n >> i & 1)) for n in range(1, 64)] + [("one", "<p>x")]
+    found = infer_wrappers(spark.createDataFrame(rows, "host string, html string"), "host", "html", group_shapes=4).collect()
+    assert sorted(r.host for r in found) == ["h", "one"]
+    wrapper = next(r.wrapper for r in found if r.host == "h")
+    assert all(f'"{t}"' in wrapper for t in tags)

@@ -12,9 +12,13 @@ def folds(doc_id: str | Column, n: int) -> Column:
 
 
 def sample(rows: DataFrame, key: str, most: int) -> DataFrame:
-    """About ``most`` rows, never more, chosen by a hash of ``key``; all of a smaller table."""
-    share = min(1.0, most / max(1, rows.count()))
-    if share == 1.0:
+    """All rows of a table of up to ``most``; else about nine tenths of ``most``, the same in every run.
+
+    Rows are chosen by a hash of ``key``. The room left keeps the hash from
+    choosing more than ``most``, where a limit would have to pick at random.
+    """
+    n = rows.count()
+    if n <= most:
         return rows
     place = F.xxhash64(F.lit("sample"), key).cast("double") / float(1 << 64) + 0.5
-    return rows.where(place < share).limit(most)
+    return rows.where(place < 0.9 * most / n).limit(most)

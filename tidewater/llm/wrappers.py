@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from html import unescape
 
 import pandas as pd
@@ -42,6 +42,8 @@ replies reply search share sharing sidebar signup social sponsor sponsored subsc
 _MAIN = {"article", "main"}
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _DEEPEST = 40
+#: Shapes of one host that a task aligns at a time, on average.
+GROUP_SHAPES = 64
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|object)\b.*?(?:</\1\s*>|\Z)"
@@ -200,13 +202,15 @@ def _all_links(node: Node) -> bool:
     return all(map(_all_links, node[2])) if node[2] else node[0] == "#link"
 
 
-def infer_wrappers(pages: DataFrame, host: str, html: str) -> DataFrame:
+def infer_wrappers(pages: DataFrame, host: str, html: str, *, group_shapes: int = GROUP_SHAPES) -> DataFrame:
     """``host``, ``wrapper`` (JSON): one for each host, from all of its pages.
 
-    Equal shapes are reduced to one before pages meet, and each host's shapes
-    are aligned in parts first, so a host with very many pages is no burden.
+    Equal shapes are reduced to one before pages meet. A host's shapes are then
+    aligned in groups of bounded size, the groups' wrappers again, and so on
+    until one is left, so a host with very many pages is no burden.
     """
     ensure_importable(pages.sparkSession)
+    result = "host string, wrapper string"
 
     def shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,15 +218,13 @@ def infer_wrappers(pages: DataFrame, host: str, html: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist([{"host": h, "wrapper": w} for h, w in found], pa.schema([("host", pa.string()), ("wrapper", pa.string())]))
 
     def aligned(group: pd.DataFrame) -> pd.DataFrame:
-        nodes = sorted(group["wrapper"])
-        wrapper = _node(nodes[0])
-        for other in nodes[1:]:
-            wrapper = merge(wrapper, _node(other))
-        return pd.DataFrame({"host": group["host"].iloc[:1], "part": 0, "wrapper": [json.dumps(wrapper)]})
+        return pd.DataFrame({"host": group["host"].iloc[:1], "wrapper": [json.dumps(reduce(merge, map(_node, sorted(group["wrapper"]))))]})
 
-    kinds, result = pages.select(host, html).mapInArrow(shapes, "host string, wrapper string").distinct(), "host string, part int, wrapper string"
-    parts = kinds.withColumn("part", F.pmod(F.hash("wrapper"), F.lit(64))).groupBy("host", "part").applyInPandas(aligned, result)
-    return parts.groupBy("host").applyInPandas(aligned, result).select("host", "wrapper")
+    found = written(pages.select(host, html).mapInArrow(shapes, result).distinct(), "page-shapes")
+    while (most := found.groupBy("host").count().agg(F.max("count")).first()[0] or 0) > 1:
+        group = F.pmod(F.hash("wrapper"), F.lit(-(-most // group_shapes)))
+        found = written(found.groupBy("host", group.alias("part")).applyInPandas(aligned, result), "wrappers")
+    return found
 
 
 def _node(text: str) -> Node:
@@ -258,6 +260,6 @@ def main_text(pages: DataFrame, *, url: str = "url", html: str = "html", out: st
     """
     host, own = fresh_name(pages, "_host"), fresh_name(pages, "_wrapper")
     hosted = pages.withColumn(host, host_of(url))
-    wrappers = written(infer_wrappers(hosted, host, html), "wrappers").toDF(host, own)
+    wrappers = infer_wrappers(hosted, host, html).toDF(host, own)
     take = analyser(pages.sparkSession, extract, "text string, n_chars long")
     return hosted.join(wrappers, host).withColumn(out, take(html, F.col(own))).drop(host, own)
