@@ -4,7 +4,9 @@ A baseline is the median and median absolute deviation (MAD) of log amounts
 of positive orders in a group. An order is unusual for a group when its
 robust z-score ``|log(amount) - median| / (1.4826 * MAD)`` exceeds the
 threshold and the group has enough orders to trust. Non-positive and NaN
-amounts are flagged as invalid. All statistics are mergeable sketches.
+amounts are flagged as invalid. All statistics are mergeable sketches, and the
+baselines, one row per group, are written out before orders are joined with
+them, so that a product or customer with very many orders can be split.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import trim_ws
+from tidewater.sources.store import written
 
 MAD_SCALE = 1.4826
 
@@ -23,9 +26,10 @@ def _baseline(orders: DataFrame, key: Column, prefix: str, accuracy: int) -> Dat
         F.percentile_approx("_log", 0.5, accuracy).alias(f"{prefix}_median_log"),
         F.count(F.lit(1)).alias(f"{prefix}_orders"),
     )
+    med = written(med, f"{prefix}-medians")
     dev = keyed.join(med, "_key").select("_key", F.abs(F.col("_log") - F.col(f"{prefix}_median_log")).alias("_dev"))
     mad = dev.groupBy("_key").agg(F.percentile_approx("_dev", 0.5, accuracy).alias(f"{prefix}_mad_log"))
-    return med.join(mad, "_key")
+    return written(med.join(mad, "_key"), f"{prefix}-baselines")
 
 
 def learn_baselines(raw: DataFrame, accuracy: int = 1_000) -> tuple[DataFrame, DataFrame]:

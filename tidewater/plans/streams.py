@@ -52,8 +52,8 @@ def stream_customers_upsert(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     root = new_run_dir(spark, "upsert-stream")
     jobs.stream_upsert(parquet_stream(spark, _table(folder, "customer_changes"), i.changes.schema),
-                       i.customer_state, f"{root}/customers", f"{root}/_checkpoint")
-    return jobs.latest_version(spark, f"{root}/customers", i.customer_state)
+                       f"{root}/customers", f"{root}/_checkpoint")
+    return jobs.current_customers(spark, f"{root}/customers", i.customer_state)
 
 
 def stream_orphan_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.session import new_run_dir
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """The rows as a table in the cluster's shared folder.
+
+    This cuts the lineage: a lost executor costs the work since this point
+    only, and several readers share one computation. Joins with the table also
+    start from a scan, whose hot keys adaptive execution can split; it can't
+    where one side comes straight from an aggregate on the same key.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, seeds: dict[str, DataFrame] | None = None,
