@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.text import analyser, fresh_name, plain_words, written
+from tidewater.llm.text import analyser, fresh_name, plain_words
 from tidewater.session import ensure_importable
+from tidewater.sources.store import written
 
 #: Words of benchmark text that one broadcast block holds at most.
 BLOCK_WORDS = 400_000

@@ -26,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.text import analyser, fresh_name, written
+from tidewater.llm.text import analyser, fresh_name
 from tidewater.session import ensure_importable
+from tidewater.sources.store import written
 
 #: Elements that end a block of text.
 BLOCKS = set("""address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset figcaption figure
