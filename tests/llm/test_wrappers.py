@@ -1,6 +1,10 @@
 """Main text of made-up pages, and the wrappers behind it."""
 
-from tidewater.llm.wrappers import article_slots, expression, infer_wrappers, main_text, merge, shape
+import json
+
+import pytest
+
+from tidewater.llm.wrappers import article_slots, expression, extract, infer_wrappers, main_text, merge, shape
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="<p>no</p>";</script></head><body>
 <nav><ul><li><a href="/a">Home</a></li><li><a href="/b">News</a></li></ul></nav><div class="cookie-notice">We use cookies</div>
@@ -22,6 +26,25 @@ def test_article_without_the_rest(spark):
     assert texts(spark, rows) == {i: (t, len(t)) for i, t in enumerate(want)}
 
 
+def alone(page):
+    """The text of a page that is the only one of its host."""
+    return extract(page.encode(), json.dumps(shape(page)))[0]
+
+
+@pytest.mark.parametrize("page", [
+    '<article><h2 id="related-work">one</h2><p>two</article>', '<main><h2 id="search">one</h2><p>two</main>',
+    '<article class="post comments-open"><p>one<p>two</article>', '<div class="content has-sidebar"><p>one<p>two</div>',
+    '<html class="no-ads"><p>one<p>two', '<main class="search"><p>one<p>two</main>', '<div data-id="menu"><p>one<p>two</div>',
+])
+def test_names_that_only_mention_an_aside_keep_the_text(page):
+    assert alone(page) == "one\n\ntwo"
+
+
+@pytest.mark.parametrize("name", ["sidebar", "comment-list", "cookie-notice", "wide Share-Buttons", "ad_slot_2", "site-header"])
+def test_names_of_asides_remove_them(name):
+    assert alone(f'<p>one</p><div class="{name}"><p>no</p></div><section id=\'{name}\'>no</section><p>two</p>') == "one\n\ntwo"
+
+
 def test_alignment_finds_optional_and_repeated_groups():
     one = shape("<body><h1>a</h1><h2>b</h2><p>c</p><h2>d</h2><p>e</p></body>")
     two = shape("<body><h1>a</h1><div>x</div><h2>b</h2><p>c</p></body>")

@@ -36,11 +36,15 @@ footer form frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main
 table tbody td tfoot th thead title tr ul""".split())
 #: Elements whose text is never the article's.
 ASIDE = set("nav header footer aside form head title menu button select option dialog fieldset legend".split())
-#: Words in a class, id or role that mark the same.
+#: Names that mark the same as a class, id or role: alone, or joined to each other and to ``NAME_PARTS``, as in comment-list.
 ASIDE_NAMES = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie
 cookies disqus footer header login menu modal nav navbar navigation newsletter notice notices pagination popup promo related
 replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets""".split())
+NAME_PARTS = set("""area bar block box button buttons container form inner item items link links list media outer panel posts
+section site slot unit wrap wrapper""".split())
 _MAIN = {"article", "main"}
+#: Elements that no name turns into an aside.
+_UNMARKED = _MAIN | set("html body h1 h2 h3 h4 h5 h6".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _DEEPEST = 40
 #: Shapes of one host that a task aligns at a time, on average.
@@ -49,7 +53,7 @@ GROUP_SHAPES = 64
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|object)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/a-z][^>]*(?:>|\Z)|[^<]+|<", re.DOTALL | re.IGNORECASE)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 
 #: A wrapper's node: element or "#text" or "#link" or "()" for a group; "" once, "?", "+" or "*"; its children.
 Node = tuple[str, str, tuple]
@@ -99,14 +103,24 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]:
         closes = _CLOSES.get(tag, set()) | {"p"}
         while stack and stack[-1][0] in closes:
             stack.pop()
-        names = {w for m in _NAMES.finditer(token[4]) for w in re.split(r"[^a-z]+", m[1].lower())}
-        marks = names & ASIDE_NAMES - ({"header"} if any(t in _MAIN for t, *_ in stack) else set())
-        stack.append((tag, "aside" if marks and tag != "body" else tag, token.start()))
+        marked = tag not in _UNMARKED and _marks_aside(token[4], any(t in _MAIN for t, *_ in stack))
+        stack.append((tag, "aside" if marked else tag, token.start()))
     found = block()
     if found[2]:
         yield found
 
 
+def _marks_aside(attributes: str, main: bool) -> bool:
+    """Whether a whole class, id or role names an aside; has-sidebar and related-work don't. Headers in a main element are no asides."""
+    asides = ASIDE_NAMES - {"header"} if main else ASIDE_NAMES
+    for found in _NAMES.finditer(attributes):
+        for name in found[1].strip("\"'").lower().split():
+            words = set(re.split(r"[-_\d]+", name)) - {""}
+            if words & asides and words <= asides | NAME_PARTS:
+                return True
+    return False
+
+
 def shape(html: str) -> Node:
     """The tree of a page's text slots, repeated neighbours folded."""
     root: list = ["page", "", []]
