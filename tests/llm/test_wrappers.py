@@ -59,6 +59,12 @@ def test_lists_of_links_are_menus():
     assert list(article_slots(wrapper)) == ["body/p/#text"]
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_lists_of_links_in_an_article_stay(tag):
+    links = "<ul><li><a>{}</a></li><li><a>{}</a></li></ul>"
+    assert alone(f"{links.format('no', 'no')}<{tag}><p>text</p>{links.format('x', 'y')}</{tag}>") == "text\n\nx\n\ny"
+
+
 def test_deep_and_broken_markup(spark):
     deep = "<div>" * 3000 + "deep" + "</div>" * 10 + "</p></p><p <b>>x < y & z"
     text, _ = texts(spark, [("https://c.example/", deep)])[0]

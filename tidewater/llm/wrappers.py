@@ -8,9 +8,9 @@ result is a union-free regular expression over elements and text slots, the
 host's wrapper.
 
 The wrapper says which slots hold the article: those outside of menus,
-headers, footers, asides, forms, notices, adverts and comments, and outside of
-repeated groups that hold nothing but links. A page's text is what stands in
-those slots.
+headers, footers, asides, forms, notices, adverts and comments. Repeated groups
+that hold nothing but links are menus too, unless they stand in an article or
+main element. A page's text is what stands in those slots.
 """
 
 from __future__ import annotations
@@ -202,12 +202,12 @@ def article_slots(wrapper: Node) -> dict[str, bool]:
         key, mode, children = node
         if key in ASIDE and not (key == "header" and main):
             return
-        path = path if key in ("()", "page") else (*path, key)
+        path, main = path if key in ("()", "page") else (*path, key), main or key in _MAIN
         if not children:
             slots["/".join(path)] = main
-        elif not (mode in ("+", "*") and _all_links(node)):
+        elif main or not (mode in ("+", "*") and _all_links(node)):
             for child in children:
-                walk(child, path, main or key in _MAIN)
+                walk(child, path, main)
 
     walk(wrapper, (), False)
     return slots
