@@ -72,6 +72,14 @@ def test_deep_and_broken_markup(spark):
     assert texts(spark, []) == {}
 
 
+@pytest.mark.parametrize("depth", [0, 38, 39, 40, 41, 500])
+def test_asides_and_articles_count_at_any_depth(depth):
+    aside = "<nav>no</nav><div class='sidebar'><div>no</div></div><footer><p>no</footer>"
+    assert alone("<div>" * depth + f"{aside}<p>one</p>{aside}<p>two</p>") == "one\n\ntwo"
+    article = f"<article><header>one</header>{aside}<p>two</p></article>"
+    assert alone("<div>" * depth + f"{aside}<p>no</p>{article}<p>no</p>") == "one\n\ntwo"
+
+
 def test_a_host_with_many_shapes_is_aligned_in_small_groups(spark):
     """Each page has another subset of the same elements, so every shape is different."""
     tags = ["h1", "p", "ul", "table", "pre", "dl"]

@@ -46,6 +46,7 @@ _MAIN = {"article", "main"}
 #: Elements that no name turns into an aside.
 _UNMARKED = _MAIN | set("html body h1 h2 h3 h4 h5 h6".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Outermost elements that a path names; what those below say about main text and asides is added as one more.
 _DEEPEST = 40
 #: Shapes of one host that a task aligns at a time, on average.
 GROUP_SHAPES = 64
@@ -64,15 +65,19 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]:
 
     Elements that mark asides by class, id or role are called ``aside``.
     """
-    stack: list[tuple[str, str, int]] = []
+    # tag, name, number, whether in a main element, and the aside or main element below the deepest one named
+    stack: list[tuple[str, str, int, bool, tuple[str, int] | None]] = []
     parts: list[str] = []
     linked, plain, anchor = False, False, False
 
     def block():
         text = " ".join("".join(parts).split())
         parts.clear()
-        path = (*(name for _, name, _ in stack[:_DEEPEST]), "#link" if linked and not plain else "#text")
-        return path, tuple(number for *_, number in stack[:_DEEPEST]), text
+        named = [entry[1:3] for entry in stack[:_DEEPEST]]
+        if stack and stack[-1][4]:
+            named.append(stack[-1][4])
+        path = (*(name for name, _ in named), "#link" if linked and not plain else "#text")
+        return path, tuple(number for _, number in named), text
 
     for token in _TOKEN.finditer(html):
         tag, own = token[3], token[0]
@@ -103,8 +108,14 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]:
         closes = _CLOSES.get(tag, set()) | {"p"}
         while stack and stack[-1][0] in closes:
             stack.pop()
-        marked = tag not in _UNMARKED and _marks_aside(token[4], any(t in _MAIN for t, *_ in stack))
-        stack.append((tag, "aside" if marked else tag, token.start()))
+        main, below = stack[-1][3:] if stack else (False, None)
+        name = "aside" if tag not in _UNMARKED and _marks_aside(token[4], main) else tag
+        if len(stack) >= _DEEPEST and not (below and below[0] == "aside"):
+            if name in ASIDE and not (name == "header" and main):
+                below = "aside", token.start()
+            elif name in _MAIN and not main:
+                below = name, token.start()
+        stack.append((tag, name, token.start(), main or tag in _MAIN, below))
     found = block()
     if found[2]:
         yield found
