@@ -45,6 +45,20 @@ def test_names_of_asides_remove_them(name):
     assert alone(f'<p>one</p><div class="{name}"><p>no</p></div><section id=\'{name}\'>no</section><p>two</p>') == "one\n\ntwo"
 
 
+def test_what_every_page_of_a_host_says_is_no_article_text(spark):
+    page = "<body><div>We moved!</div><h1>{0}</h1><p>About {0}</p><p>Tell your friends</p></body>"
+    article = "<body><article><p>Tell your friends</p><p>{}</p></article></body>"
+    long = "<p>" + "A long story. " * 100 + "</p><p>Read {} times</p>"
+    rows = [("//many/1", page.format("tea")), ("//many/2", page.format("rice")), ("//many/3", page.format("salt") + "<pre>more"),
+            ("//one/", page.format("tea")), ("//copies/1", page.format("tea")), ("//copies/2", page.format("tea")),
+            ("//main/1", article.format("a")), ("//main/2", article.format("b")), ("//near/1", long.format(1)), ("//near/2", long.format(2))]
+    whole, story = "We moved!\n\ntea\n\nAbout tea\n\nTell your friends", ("A long story. " * 100).strip()
+    got = texts(spark, rows)
+    assert [got[i][0] for i in range(len(rows))] == [
+        "tea\n\nAbout tea", "rice\n\nAbout rice", "salt\n\nAbout salt\n\nmore", whole, whole, whole,
+        "Tell your friends\n\na", "Tell your friends\n\nb", f"{story}\n\nRead 1 times", f"{story}\n\nRead 2 times"]
+
+
 def test_alignment_finds_optional_and_repeated_groups():
     one = shape("<body><h1>a</h1><h2>b</h2><p>c</p><h2>d</h2><p>e</p></body>")
     two = shape("<body><h1>a</h1><div>x</div><h2>b</h2><p>c</p></body>")

@@ -11,13 +11,18 @@ The wrapper says which slots hold the article: those outside of menus,
 headers, footers, asides, forms, notices, adverts and comments. Repeated groups
 that hold nothing but links are menus too, unless they stand in an article or
 main element. A page's text is what stands in those slots.
+
+Texts are aligned too: where all pages of a host that have a slot say the same
+there, it is the host's template that speaks, such as a notice or a share line.
+It is left out of pages whose text stands in no main element.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, reduce
 from html import unescape
 
@@ -48,6 +53,8 @@ _UNMARKED = _MAIN | set("html body h1 h2 h3 h4 h5 h6".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Outermost elements that a path names; what those below say about main text and asides is added as one more.
 _DEEPEST = 40
+#: Code points of template text on a page that may outweigh the rest; more is taken for one article found at several addresses.
+LONGEST_TEMPLATE = 1000
 #: Shapes of one host that a task aligns at a time, on average.
 GROUP_SHAPES = 64
 
@@ -58,6 +65,8 @@ _NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s
 
 #: A wrapper's node: element or "#text" or "#link" or "()" for a group; "" once, "?", "+" or "*"; its children.
 Node = tuple[str, str, tuple]
+#: By slot: a digest of the only page that has it, or "" for several distinct pages; digests of the texts that all of them have there.
+Texts = dict[str, tuple[str, list[str]]]
 
 
 def blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]:
@@ -134,9 +143,13 @@ def _marks_aside(attributes: str, main: bool) -> bool:
 
 def shape(html: str) -> Node:
     """The tree of a page's text slots, repeated neighbours folded."""
+    return _tree(blocks(html))
+
+
+def _tree(found: Iterable[tuple[tuple[str, ...], tuple[int, ...], str]]) -> Node:
     root: list = ["page", "", []]
     open_nodes, before = [root], ()
-    for path, numbers, _ in blocks(html):
+    for path, numbers, _ in found:
         same = 0
         while same < min(len(numbers), len(before)) and numbers[same] == before[same]:
             same += 1
@@ -228,28 +241,68 @@ def _all_links(node: Node) -> bool:
     return all(map(_all_links, node[2])) if node[2] else node[0] == "#link"
 
 
+def _digest(text: str) -> str:
+    return hashlib.blake2b(text.encode(errors="replace"), digest_size=8).hexdigest()
+
+
+def slot_texts(found: Iterable[tuple[tuple[str, ...], tuple[int, ...], str]]) -> Texts:
+    """A page's texts by slot, outside of asides and main elements."""
+    slots: dict[str, set[str]] = {}
+    page = []
+    for path, _, text in found:
+        if ASIDE.isdisjoint(path):
+            page.append(_digest(text))
+            if _MAIN.isdisjoint(path):
+                slots.setdefault("/".join(path), set()).add(page[-1])
+    own = _digest(" ".join(page))
+    return {slot: (own, sorted(texts)) for slot, texts in slots.items()}
+
+
+def common_texts(a: Texts, b: Texts) -> Texts:
+    """Align the texts of two groups of pages: a slot keeps what all pages that have it say. The order of pages doesn't matter."""
+    out = {**a, **b}
+    for slot in a.keys() & b.keys():
+        (one, x), (two, y) = a[slot], b[slot]
+        out[slot] = one if one == two else "", sorted(set(x) & set(y))
+    return out
+
+
+def _template(texts: Texts) -> Texts:
+    """Only the slots with texts that several distinct pages have in common."""
+    return {slot: (page, common) for slot, (page, common) in texts.items() if not page and common}
+
+
 def infer_wrappers(pages: DataFrame, host: str, html: str, *, group_shapes: int = GROUP_SHAPES) -> DataFrame:
-    """``host``, ``wrapper`` (JSON): one for each host, from all of its pages.
+    """``host``, ``wrapper`` and ``texts`` (JSON): one for each host, from all of its pages.
 
-    Equal shapes are reduced to one before pages meet. A host's shapes are then
+    Pages of equal shape and texts are reduced to one before pages meet. A host's shapes are then
     aligned in groups of bounded size, the groups' wrappers again, and so on
     until one is left, so a host with very many pages is no burden.
     """
     ensure_importable(pages.sparkSession)
-    result = "host string, wrapper string"
+    result = "host string, wrapper string, texts string"
+    fields = pa.schema([(name, pa.string()) for name in ("host", "wrapper", "texts")])
 
     def shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {(h, json.dumps(shape(p or ""))) for h, p in zip(*(c.to_pylist() for c in batch.columns))}
-            yield pa.RecordBatch.from_pylist([{"host": h, "wrapper": w} for h, w in found], pa.schema([("host", pa.string()), ("wrapper", pa.string())]))
-
-    def aligned(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": group["host"].iloc[:1], "wrapper": [json.dumps(reduce(merge, map(_node, sorted(group["wrapper"]))))]})
+            found = set()
+            for h, page in zip(*(c.to_pylist() for c in batch.columns)):
+                parts = list(blocks(page or ""))
+                found.add((h, json.dumps(_tree(parts)), json.dumps(slot_texts(parts), sort_keys=True)))
+            yield pa.RecordBatch.from_pylist([dict(zip(fields.names, row)) for row in found], fields)
+
+    def aligned(last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+        def align(group: pd.DataFrame) -> pd.DataFrame:
+            wrapper = reduce(merge, map(_node, sorted(set(group["wrapper"]))))
+            texts = reduce(common_texts, map(json.loads, group["texts"]))
+            return pd.DataFrame({"host": group["host"].iloc[:1], "wrapper": [json.dumps(wrapper)],
+                                 "texts": [json.dumps(_template(texts) if last else texts, sort_keys=True)]})
+        return align
 
     found = written(pages.select(host, html).mapInArrow(shapes, result).distinct(), "page-shapes")
     while (most := found.groupBy("host").count().agg(F.max("count")).first()[0] or 0) > 1:
-        group = F.pmod(F.hash("wrapper"), F.lit(-(-most // group_shapes)))
-        found = written(found.groupBy("host", group.alias("part")).applyInPandas(aligned, result), "wrappers")
+        group = F.pmod(F.hash("wrapper", "texts"), F.lit(-(-most // group_shapes)))
+        found = written(found.groupBy("host", group.alias("part")).applyInPandas(aligned(most <= group_shapes), result), "wrappers")
     return found
 
 
@@ -263,15 +316,32 @@ def _slots(wrapper: str) -> dict[str, bool]:
     return article_slots(_node(wrapper))
 
 
-def extract(html: bytes | None, wrapper: str) -> tuple[str, int]:
-    """Main text and its code points. If some of it stands in a main element, only that counts."""
+@lru_cache(maxsize=10_000)
+def _template_texts(texts: str) -> dict[str, frozenset[str]]:
+    return {slot: frozenset(common) for slot, (_, common) in _template(json.loads(texts)).items()}
+
+
+def extract(html: bytes | None, wrapper: str, texts: str = "{}") -> tuple[str, int]:
+    """Main text and its code points. If some of it stands in a main element, only that counts; else the template's texts don't."""
     slots = _slots(wrapper)
-    found = [(slots["/".join(path)], text) for path, _, text in blocks((html or b"").decode(errors="replace")) if "/".join(path) in slots]
-    main = any(inside for inside, _ in found)
-    text = "\n\n".join(text for inside, text in found if inside or not main)
+    found = [(slot, text) for path, _, text in blocks((html or b"").decode(errors="replace")) if (slot := "/".join(path)) in slots]
+    if any(slots[slot] for slot, _ in found):
+        kept = [text for slot, text in found if slots[slot]]
+    else:
+        kept = _without_template(found, _template_texts(texts))
+    text = "\n\n".join(kept)
     return text, len(text)
 
 
+def _without_template(found: list[tuple[str, str]], template: dict[str, frozenset[str]]) -> list[str]:
+    """The texts that are a page's own; all of them where the others look like an article that stands on several pages."""
+    everything = [text for _, text in found]
+    own = [text for slot, text in found if slot not in template or _digest(text) not in template[slot]]
+    rest = sum(map(len, own))
+    shared = sum(map(len, everything)) - rest
+    return own if own and shared <= max(rest, LONGEST_TEMPLATE) else everything
+
+
 def host_of(url: str | Column) -> Column:
     """Lower-case host of a URL; empty for null and for text without one."""
     return F.lower(F.coalesce(F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
@@ -284,8 +354,8 @@ def main_text(pages: DataFrame, *, url: str = "url", html: str = "html", out: st
     Null and empty pages have an empty text. Pages without a host share a
     wrapper. Repeated rows give equal texts; a column called ``out`` is replaced.
     """
-    host, own = fresh_name(pages, "_host"), fresh_name(pages, "_wrapper")
+    host, own, texts = (fresh_name(pages, name) for name in ("_host", "_wrapper", "_texts"))
     hosted = pages.withColumn(host, host_of(url))
-    wrappers = infer_wrappers(hosted, host, html).toDF(host, own)
+    wrappers = infer_wrappers(hosted, host, html).toDF(host, own, texts)
     take = analyser(pages.sparkSession, extract, "text string, n_chars long")
-    return hosted.join(wrappers, host).withColumn(out, take(html, F.col(own))).drop(host, own)
+    return hosted.join(wrappers, host).withColumn(out, take(html, F.col(own), F.col(texts))).drop(host, own, texts)
