@@ -62,6 +62,38 @@ def test_license_names_and_templates(odd_texts):
         assert licenses.scan(text and text.encode(), known)[1:] == (0, None, None, [], [], 0.0)
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the
+"Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to
+the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+%s
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY
+CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+
+def test_a_license_with_other_or_missing_wording_is_another():
+    known = licenses.templates()
+    found = lambda text: licenses.scan(text.encode(), known)[5]
+    assert found(MIT % "") == found((MIT % "").replace('"AS IS"', "“AS IS”").replace('"Software"', "«Software»")) == ["mit"]
+    assert found(MIT % "The Software shall be used for Good, not Evil.") == []
+    assert found((MIT % "").split("THE SOFTWARE IS")[0]) == []
+
+
+@pytest.mark.parametrize("name", ["mit", "isc", "bsd-2-clause", "bsd-3-clause"])
+def test_license_templates_reach_to_the_end_of_the_disclaimer(name):
+    """A text made from the template itself matches; without its last word, or with one changed, it does not."""
+    template = max(licenses.templates()[name], key=lambda a: len(a.words))
+    words = [b"holder" if w is None else w for w in template.words]
+    assert b"liable" in words and template.matches(words)
+    liable = words.index(b"liable")
+    assert not template.matches(words[:-1])
+    assert not template.matches([*words[:liable], b"free", *words[liable + 1:]])
+
+
 def test_automata_need_all_mandatory_words():
     automaton = licenses.Automaton("by {2} all [[ or [[ nearly ]] most ]] rights")
     said = {"by all rights": True, "by a b all or most rights": True, "x by a all or nearly most rights y": True,

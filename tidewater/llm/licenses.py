@@ -24,6 +24,8 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
+#: Typographic quotes in UTF-8; they are part of no word of a licence.
+_QUOTES = re.compile(rb"\xe2\x80[\x98-\x9f]|\xc2[\xab\xbb]")
 SCHEMA = ("n_words long, n_base long, first_word long, last_word long, base_labels array<string>, "
           "templates array<string>, score double")
 
@@ -102,9 +104,13 @@ def scan(raw: bytes | None, known: dict[str, list[Automaton]]) -> tuple:
             places.append(at)
             labels.add(label)
             at = text.find(wanted, at + 1)
-    found = [name for name, own in known.items() if any(a.anchor in text and a.matches(words) for a in own)]
     ends = [text.count(b" ", 0, at) for at in (min(places), max(places))] if places else [None, None]
-    return len(words), len(places), *ends, sorted(labels), sorted(found), 1.0 if found else 0.5 if places else 0.0
+    n_words = len(words)
+    if raw and _QUOTES.search(raw):
+        words = plain_words(_QUOTES.sub(b" ", raw))
+        text = b" " + b" ".join(words) + b" "
+    found = [name for name, own in known.items() if any(a.anchor in text and a.matches(words) for a in own)]
+    return n_words, len(places), *ends, sorted(labels), sorted(found), 1.0 if found else 0.5 if places else 0.0
 
 
 def license_scan(spark: SparkSession):
