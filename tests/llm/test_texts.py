@@ -62,6 +62,14 @@ def test_license_names_and_templates(odd_texts):
         assert licenses.scan(text and text.encode(), known)[1:] == (0, None, None, [], [], 0.0)
 
 
+def test_passages_said_twice_are_too_much_at_a_quarter_of_the_text():
+    words = [f"word{i}" for i in range(100, 300)]
+    said_twice = lambda n: repetition.measure(" ".join([*words[:n], *words[n:-n], *words[:n]]).encode())
+    quarter, little = said_twice(25), said_twice(12)
+    assert not quarter[7] and 0.12 < quarter[5] < 0.13 and not quarter[8]
+    assert little[8]
+
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the
 "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish,
 distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from tidewater.llm.text import analyser
 
 #: Highest share of characters inside repeated n-grams, by their words.
-NGRAM_LIMITS = {5: 0.25, 6: 0.24, 7: 0.23, 8: 0.22, 9: 0.21, 10: 0.20}
+NGRAM_LIMITS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
 #: Highest share of characters in lines that repeat an earlier one.
 LINE_LIMIT = 0.20
 #: Base rules: fewest words; words of a window; highest percentage of words in repeated windows.
