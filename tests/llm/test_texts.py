@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tidewater.llm import language, licenses, quality, repetition, tokens
-from tidewater.llm.samples import sample
+from tidewater.llm.samples import sample, sample_each
 from tidewater.llm.text import analyser
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -149,3 +149,21 @@ def test_samples_repeat_and_keep_their_bound(spark):
     first, second = ({r.id for r in sample(rows.repartition(n), "id", 1000).collect()} for n in (3, 7))
     assert first == second and 800 < len(first) <= 1000
     assert sample(rows, "id", 20_000).count() == 20_000
+
+
+def test_samples_by_label_have_rows_of_each(spark):
+    rows = spark.range(20_000).selectExpr("id", "CASE WHEN id < 5 THEN 'few' WHEN id < 1000 THEN 'some' ELSE 'many' END AS label")
+    first, second = ({(r.id, r.label) for r in sample_each(rows.repartition(n), "id", "label", 1000, 50).collect()} for n in (3, 7))
+    found = Counter(label for _, label in first)
+    assert first == second and 800 < len(first) <= 1000
+    assert found["few"] == 5 and found["some"] > 50
+    assert sample_each(rows, "id", "label", 20_000, 50).count() == 20_000
+
+
+def test_a_rare_language_is_learned_from_a_large_table(documents):
+    """One text in 300 is Greek, and the sample has room for one in 15."""
+    rows = [(i, f"the words of page {i} and of the others", "en") for i in range(3000)]
+    greek = [(i, f"οι λέξεις της σελίδας {i} και των άλλων", "el") for i in range(3000, 3010)]
+    model = language.fit(documents(rows + greek), most=200)
+    assert model.languages == ("el", "en")
+    assert language.predict("και οι λέξεις των άλλων".encode(), model)[0] == "el"

@@ -19,11 +19,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.samples import sample
+from tidewater.llm.samples import sample_each
 from tidewater.llm.text import analyser
 
 #: Labelled rows to train on at most; they are held by the driver as n-gram counts.
 TRAINING_ROWS = 4000
+#: Rows among them that each language has at least, on average; a language with fewer has all of its rows there.
+LANGUAGE_ROWS = 50
 BUCKETS = 4096
 UNKNOWN = "und"
 
@@ -98,11 +100,12 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, *, text: str = "text", label: str = "lang", key: str = "doc_id", most: int = TRAINING_ROWS) -> LanguageModel:
-    """Train on at most ``most`` rows of ``labelled``; rows without a text or label teach nothing.
+    """Train on about ``most`` rows of ``labelled`` at most, some of every language; rows without a text or label teach nothing.
 
     Without any labelled row, every language is ``und``.
     """
-    rows = sample(labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(key, text, label), key, most)
+    taught = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(key, text, label)
+    rows = sample_each(taught, key, label, most, LANGUAGE_ROWS)
     count = analyser(labelled.sparkSession, _sparse, "buckets binary, counts binary")
     taken = rows.select(F.xxhash64(key).alias("place"), label, count(text).alias("found")).collect()
     taken.sort(key=lambda r: (r["place"], r[label]))

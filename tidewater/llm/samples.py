@@ -22,3 +22,20 @@ def sample(rows: DataFrame, key: str, most: int) -> DataFrame:
         return rows
     place = F.xxhash64(F.lit("sample"), key).cast("double") / float(1 << 64) + 0.5
     return rows.where(place < 0.9 * most / n).limit(most)
+
+
+def sample_each(rows: DataFrame, key: str, label: str, most: int, least: int) -> DataFrame:
+    """All rows of a table of up to ``most``; else about nine tenths of ``most``, with rows of every label, the same in every run.
+
+    Each label has all of its rows or about ``least`` of them before the rest is
+    dealt by size. With more than ``most / least`` labels, the sample grows with
+    their number.
+    """
+    counts = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
+    n = sum(counts.values())
+    if n <= most:
+        return rows
+    rest = max(0.0, 0.9 * most - least * len(counts))
+    shares = F.create_map(*(F.lit(v) for name, own in counts.items() for v in (name, least / own + rest / n)))
+    place = F.xxhash64(F.lit("sample"), key).cast("double") / float(1 << 64) + 0.5
+    return rows.where(place < shares[F.col(label)])
