@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import (
-    decontaminate, language, licenses, mixing, quality, repetition, samples, sharding, simhash, tokens, wrappers,
+    decontaminate, language, licenses, mixing, quality, repetition, samples, sharding, simhash, tokens, vectors, wrappers,
 )
 
 
@@ -96,3 +96,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_repetition(spark: SparkSession, folder: str) -> DataFrame:
     """How much each document repeats itself, and whether it is kept."""
     return _table(spark, folder, "documents").select("doc_id", repetition.repetition_rules(spark)("text").alias("found")).select("doc_id", "found.*")
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near copies each embedding has, and the group it belongs to."""
+    return vectors.near_duplicates(_table(spark, folder, "embeddings"), threshold=0.95)

@@ -30,10 +30,11 @@ def spaced_words(raw: bytes | None) -> list[bytes]:
     return raw.split() if raw else []
 
 
-def analyser(spark: SparkSession, analyse: Callable[..., tuple], schema: str) -> Callable[..., Column]:
+def analyser(spark: SparkSession, analyse: Callable[..., tuple], schema: str, as_bytes: bool = True) -> Callable[..., Column]:
     """A column function that runs ``analyse`` on each row's text (as bytes) and returns its tuple as a struct.
 
-    Further columns, if given, are further arguments, with their own types.
+    Further columns, if given, are further arguments, with their own types;
+    without ``as_bytes``, the first one has its own type too.
 
     It counts as non-deterministic, so that Spark neither repeats it for each
     field read from the struct nor moves it below a filter.
@@ -53,7 +54,8 @@ def analyser(spark: SparkSession, analyse: Callable[..., tuple], schema: str) ->
         return (answer(*columns) for columns in rows)
 
     def call(text: str | Column, *more: str | Column) -> Column:
-        raw = (F.col(text) if isinstance(text, str) else text).cast("binary")
+        raw = F.col(text) if isinstance(text, str) else text
+        raw = raw.cast("binary") if as_bytes else raw
         return F.arrow_udf(of_rows if more else of_texts, schema).asNondeterministic()(raw, *more)
 
     return call
