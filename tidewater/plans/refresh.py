@@ -11,6 +11,7 @@ arrives and future signups load once time passes them.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,13 +21,17 @@ from tidewater.operators.conform import customer_columns, extract_customer_field
 from tidewater.operators.dedup import CHANGE_ORDER, latest_per_key
 from tidewater.operators.merge import merge_scd1
 from tidewater.operators.quality import CUSTOMER_RULES, all_pass
+from tidewater.operators.reports import sales_kpis
 from tidewater.plans import pipeline
 from tidewater.plans.gold import FACT_BLOOM, FACT_CLUSTER, FACT_PARTITION
 from tidewater.plans.inputs import Inputs
 from tidewater.schemas import CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, ORDERS, REJECTIONS
-from tidewater.session import new_run_dir
-from tidewater.sources.store import TableStore
-from tidewater.sources.views import publish_layers
+from tidewater.session import configure, new_run_dir
+from tidewater.sources.store import TableStore, run_label, run_number
+from tidewater.sources.views import connect, publish_layers
+
+
+SCHEMAS = {"customers": CUSTOMERS, "rejections": REJECTIONS, "orders": ORDERS, "dim_customers": DIM_CUSTOMERS, "fact_sales": FACT_SALES}
 
 
 def open_store(spark: SparkSession, root: str, customer_state: DataFrame, rejections: DataFrame) -> TableStore:
@@ -36,24 +41,21 @@ def open_store(spark: SparkSession, root: str, customer_state: DataFrame, reject
         root,
         seeds={"customers": customer_state.select(*CUSTOMERS.fieldNames()),
                "rejections": rejections.select(*REJECTIONS.fieldNames())},
-        schemas={"customers": CUSTOMERS, "rejections": REJECTIONS, "orders": ORDERS,
-                 "dim_customers": DIM_CUSTOMERS, "fact_sales": FACT_SALES},
+        schemas=SCHEMAS,
         descriptions={"dim_customers": "Active customers, one row each, rebuilt by every refresh.",
                       "fact_sales": "Orders of active customers by order day, rebuilt by every refresh."},
     )
 
 
-def run_label(n: int) -> str:
-    return f"{n:04d}"
-
-
 class Refresh:
     """One refresh of a store's tables at ``as_of``, step by step.
 
-    ``run`` numbers the refresh within the store: it names the appended files
-    and the new table versions, so it must be new to the store. Retrying a
-    failed refresh with the same number rewrites only that run's own output.
-    Each step writes its table and returns the rows it wrote.
+    ``run`` numbers the refresh within the store, above all finished ones: it
+    names the appended files and the new table versions. A step reads what
+    earlier runs left and what the steps before it wrote, never its own output,
+    so a refresh that broke off can be repeated with the same number, which
+    rewrites its tables, or with the next one, which goes on from them. Each
+    step writes its table and returns the rows it wrote.
     """
 
     STEPS = ("quarantine_customers", "customers_incremental", "quarantine_orders", "orders_incremental",
@@ -67,8 +69,14 @@ class Refresh:
         """Do all steps up to ``last`` and return what it wrote."""
         for name in self.STEPS[: self.STEPS.index(last) + 1]:
             written = getattr(self, name)()
+        if last == self.STEPS[-1]:
+            self.store.commit(self.run)
         return written
 
+    def _own(self, name: str) -> DataFrame:
+        """A replaced table as an earlier step of this refresh wrote it."""
+        return self.store.read(name, version=self.run)
+
     def _append(self, name: str, rows: DataFrame, run: str) -> DataFrame:
         self.store.append(name, rows, run=run)
         return self.store.read_appended(name, runs=[run])
@@ -77,26 +85,27 @@ class Refresh:
         return self.store.read(name, version=self.store.replace(name, rows, version=self.run, **layout))
 
     def quarantine_customers(self) -> DataFrame:
-        known = self.store.read_appended("rejections")
+        known = self.store.read_appended("rejections", before=self.run)
         return self._append("rejections", pipeline.quarantine_customers(self.log, known, self.as_of), f"{self.label}-customers")
 
     def customers_incremental(self) -> DataFrame:
-        return self._replace("customers", pipeline.customers_incremental(self.store.read("customers"), self.log, self.as_of))
+        held = self.store.read("customers", before=self.run)
+        return self._replace("customers", pipeline.customers_incremental(held, self.log, self.as_of))
 
     def quarantine_orders(self) -> DataFrame:
-        known = self.store.read_appended("rejections")
-        rows = pipeline.quarantine_orders(self.raw, self.store.read("customers"), known, self.as_of)
+        known = self.store.read_appended("rejections", before=self.run)  # only rejections of orders matter
+        rows = pipeline.quarantine_orders(self.raw, self._own("customers"), known, self.as_of)
         return self._append("rejections", rows, f"{self.label}-orders")
 
     def orders_incremental(self) -> DataFrame:
-        rows = pipeline.orders_incremental(self.store.read_appended("orders"), self.raw, self.store.read("customers"), self.as_of)
-        return self._append("orders", rows, self.label)
+        held = self.store.read_appended("orders", before=self.run)
+        return self._append("orders", pipeline.orders_incremental(held, self.raw, self._own("customers"), self.as_of), self.label)
 
     def gold_dim_customers(self) -> DataFrame:
-        return self._replace("dim_customers", model.build_dimension(self.store.read("customers"), self.as_of))
+        return self._replace("dim_customers", model.build_dimension(self._own("customers"), self.as_of))
 
     def gold_fact_sales(self) -> DataFrame:
-        fact = model.build_fact(self.store.read_appended("orders"), self.store.read("dim_customers"), self.as_of)
+        fact = model.build_fact(self.store.read_appended("orders", before=self.run + 1), self._own("dim_customers"), self.as_of)
         return self._replace("fact_sales", fact, partition_by=FACT_PARTITION, cluster_by=FACT_CLUSTER, bloom_by=FACT_BLOOM)
 
 
@@ -108,7 +117,7 @@ def refresh(store: TableStore, log: DataFrame, raw: DataFrame, as_of, run: int)
 def next_run(store: TableStore) -> int:
     """A number that no finished step of an earlier refresh has used."""
     done = [v for name in ("customers", "dim_customers", "fact_sales") for v in store.versions(name)]
-    return max(done + [int(label[:4]) for name in ("rejections", "orders") for label in store.runs(name)], default=0) + 1
+    return max(done + [run_number(label) for name in ("rejections", "orders") for label in store.runs(name)], default=0) + 1
 
 
 def refresh_step(spark: SparkSession, folder: str, last: str, as_of: str = pipeline.AS_OF) -> DataFrame:
@@ -193,6 +202,62 @@ def sales_view_after_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table("gold_sales_performance")
 
 
+def refresh_retry(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys and times in all tables after a second refresh that broke off after each of its steps before it got through."""
+    i, (first, second) = Inputs(spark, folder), TWO_RUNS
+    store = open_store(spark, new_run_dir(spark, "refresh"), i.customer_state, i.rejections)
+    refresh(store, *pipeline.visible_before(i.changes, i.raw_orders, first[0]), first[0], next_run(store))
+    for last in (*Refresh.STEPS, Refresh.STEPS[-1]):
+        Refresh(store, i.changes, i.raw_orders, second[0], next_run(store)).until(last)
+    return table_keys(store)
+
+
+def table_keys(store: TableStore) -> DataFrame:
+    """``table_name``, ``record_key``, ``recorded_at`` and ``copies`` over all tables of a store."""
+    tables = [("quarantine", store.read_appended("rejections"), "record_key", "rejected_at"),
+              ("customers", store.read("customers"), "customer_id", "ingestion_timestamp"),
+              ("orders", store.read_appended("orders"), "order_id", "ingestion_timestamp"),
+              ("dimension", store.read("dim_customers"), "customer_key", "ingestion_timestamp"),
+              ("fact", store.read("fact_sales"), "order_id", "ingestion_timestamp")]
+    rows = [df.select(F.lit(name).alias("table_name"), F.col(key).alias("record_key"), F.col(at).alias("recorded_at")) for name, df, key, at in tables]
+    return reduce(DataFrame.unionAll, rows).groupBy("table_name", "record_key", "recorded_at").agg(F.count("*").alias("copies"))
+
+
+def dashboard_session_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures that a dashboard's own session reads from the views after each of two refreshes."""
+    i, dashboard, cards = Inputs(spark, folder), configure(spark.newSession()), []
+    root = new_run_dir(spark, "refresh")
+    store = open_store(spark, root, i.customer_state, i.rejections)
+    for run, (as_of, cut) in enumerate(TWO_RUNS, start=1):
+        log, raw = pipeline.visible_before(i.changes, i.raw_orders, as_of) if cut else (i.changes, i.raw_orders)
+        refresh(store, log, raw, as_of, run)
+        if run == 1:
+            publish_layers(spark, store)
+            connect(dashboard, TableStore(dashboard, root, schemas=SCHEMAS))
+        sales = sales_kpis(dashboard.table("gold_sales_performance")).first()
+        health = dashboard.table("gold_platform_health").agg(F.sum("error_count"), F.max("last_error_detected")).first()
+        cards.append((run, *sales, *health))
+    return spark.createDataFrame(cards, "run int, revenue double, orders bigint, average_ticket double, rejections bigint, last_rejected_at timestamp")
+
+
+def restated_sales_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days before the first of two refreshes whose sales the second one changed."""
+    store = run_refreshes(spark, folder, TWO_RUNS)
+    return restated_days(store.read("fact_sales", version=1), store.read("fact_sales", version=2), TWO_RUNS[0][0])
+
+
+def restated_days(before: DataFrame, after: DataFrame, until: str) -> DataFrame:
+    """Days before ``until`` with sales rows in one fact that the other lacks; repeated rows count each time."""
+    columns = [c for c in FACT_SALES.fieldNames() if c != "ingestion_timestamp"]
+    both = before.withColumn("_side", F.lit(-1)).unionByName(after.withColumn("_side", F.lit(1)))
+    rows = both.where(F.col("order_date") < F.to_date(F.lit(until))).groupBy(*columns).agg(
+        F.sum("_side").alias("more"), F.count_if(F.col("_side") < 0).alias("n_before"), F.count_if(F.col("_side") > 0).alias("n_after"))
+    days = rows.groupBy("order_date").agg(
+        F.sum(F.greatest("more", F.lit(0))).alias("rows_added"), F.sum(F.greatest(-F.col("more"), F.lit(0))).alias("rows_removed"),
+        F.sum(F.col("amount") * F.col("n_before")).alias("revenue_before"), F.sum(F.col("amount") * F.col("n_after")).alias("revenue_after"))
+    return days.where("rows_added + rows_removed > 0")
+
+
 def quarantine_two_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Reject rows added by the two refreshes of ``refresh_two_runs``."""
     store = run_refreshes(spark, folder, TWO_RUNS)

@@ -28,6 +28,15 @@ def change_capture_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{root}/customer_changes", CHANGE_LOG)
 
 
+def typed_event_capture(spark: SparkSession, folder: str) -> DataFrame:
+    """Events of any registered message type streamed into JSON rows."""
+    i = Inputs(spark, folder)
+    root = new_run_dir(spark, "typed-stream")
+    events = parquet_stream(spark, _table(folder, "typed_events"), i.table("typed_events").schema)
+    jobs.stream_typed_events(events, i.table("message_schemas"), root, f"{root}/_checkpoint")
+    return jobs.typed_events(spark, root)
+
+
 def order_file_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Order uploads streamed into raw order rows."""
     configure(spark)

@@ -19,6 +19,8 @@ from pyspark.sql import SparkSession
 
 _RUNTIME_SQL_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # of a key that a JSON object repeats, the last value counts, as in most JSON parsers
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

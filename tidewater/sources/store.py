@@ -13,7 +13,10 @@ Readers see only folders whose write has committed (Spark then leaves a
 ``_SUCCESS`` file), so a failed write changes nothing for them.
 
 A table may start from a seed (an existing table from earlier runs), which
-is read in place and never copied. One writer per table is assumed.
+is read in place, or copied once by ``keep_seed`` for readers that know only
+this folder. Runs are numbered, and their numbers begin the labels of appended
+files; ``commit`` notes that all of a run's tables are written. One writer per
+table is assumed.
 """
 
 from __future__ import annotations
@@ -38,6 +41,20 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Table of finished runs: ``run`` and ``committed_at``.
+COMMITS = "commits"
+#: Label of a seed's rows once they are kept in the store.
+SEED_RUN = "0000"
+
+
+def run_label(n: int) -> str:
+    return f"{n:04d}"
+
+
+def run_number(label: str) -> int:
+    return int(label.split("-")[0])
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, seeds: dict[str, DataFrame] | None = None,
                  schemas: dict[str, T.StructType] | None = None, descriptions: dict[str, str] | None = None):
@@ -46,7 +63,6 @@ class TableStore:
         self.seeds = dict(seeds or {})
         self.schemas = dict(schemas or {})
         self.descriptions = dict(descriptions or {})
-        self._views: dict[str, tuple[str, bool]] = {}
 
     # -- paths -------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -77,9 +93,9 @@ class TableStore:
             return self.schemas[name]
         return self.seeds[name].schema
 
-    def read(self, name: str, version: int | None = None) -> DataFrame:
-        """Current content of a replaced table (latest version, else its seed)."""
-        versions = self.versions(name)
+    def read(self, name: str, version: int | None = None, before: int | None = None) -> DataFrame:
+        """Content of a replaced table: the latest version (below ``before``, if given), else its seed."""
+        versions = [v for v in self.versions(name) if before is None or v < before]
         if version is not None or versions:
             v = version if version is not None else versions[-1]
             schema = self.schema(name)
@@ -88,11 +104,13 @@ class TableStore:
             return self.seeds[name]
         return self.spark.createDataFrame([], self.schema(name))
 
-    def read_appended(self, name: str, runs: list[str] | None = None, with_run: bool = False) -> DataFrame:
-        """Seed rows plus rows appended by runs (all runs, or those listed)."""
+    def read_appended(self, name: str, runs: list[str] | None = None, with_run: bool = False, before: int | None = None) -> DataFrame:
+        """Seed rows plus rows appended by runs (all runs, those numbered below ``before``, or those listed)."""
         schema = self.schema(name)
-        seed = self.seeds.get(name)
         present = self.runs(name)
+        seed = None if SEED_RUN in present else self.seeds.get(name)
+        if before is not None:
+            present = [r for r in present if run_number(r) < before]
         wanted = present if runs is None else [r for r in runs if r in present]
         out = None
         if wanted:
@@ -111,22 +129,11 @@ class TableStore:
                 out = out.withColumn("run", F.lit(None).cast("string"))
         return out
 
-    # -- views -------------------------------------------------------------
-    def publish(self, name: str, view: str, appended: bool = False) -> None:
-        """Name a table for SQL; later writes of this store show under the same name."""
-        self._views[name] = (view, appended)
-        (self.read_appended(name) if appended else self.read(name)).createOrReplaceTempView(view)
-
-    def _written(self, name: str) -> None:
-        if name in self._views:
-            self.publish(name, *self._views[name])
-
     # -- writes ------------------------------------------------------------
     def append(self, name: str, df: DataFrame, run: str) -> None:
         """Add rows as the files of run ``run`` (a retry replaces them)."""
         cols = self.schema(name).fieldNames()
         df.select(*cols).write.mode("overwrite").parquet(f"{self.path(name)}/run={run}")
-        self._written(name)
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
                 cluster_by: list[str] | None = None, version: int | None = None,
@@ -144,9 +151,17 @@ class TableStore:
             df.write.mode("overwrite").parquet(target)
         if name in self.descriptions:
             self._describe(name)
-        self._written(name)
         return v
 
+    def keep_seed(self, name: str) -> None:
+        """Copy the seed of an appended table into the store, unless it is there."""
+        if name in self.seeds and SEED_RUN not in self.runs(name):
+            self.append(name, self.seeds[name], run=SEED_RUN)
+
+    def commit(self, run: int) -> None:
+        """Note that every table of run ``run`` is written."""
+        self.spark.range(1).select(F.current_timestamp().alias("committed_at")).write.mode("overwrite").parquet(f"{self.path(COMMITS)}/run={run}")
+
     # -- descriptions ------------------------------------------------------
     def _describe(self, name: str) -> None:
         """Keep the table's description beside its versions, in a file that table readers skip."""
