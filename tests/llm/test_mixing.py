@@ -60,3 +60,15 @@ def test_running_total_includes_ties(spark):
     assert df.count() == len(data)
     for r in df.collect():
         assert r.total == sum(n for g, v, n in data if g == r.g and v <= r.v)
+
+
+def test_extra_columns_of_any_name_stay(spark, documents):
+    from tidewater.llm import simhash
+
+    docs = documents([(1, "a few words here", "en", "s"), (1, "a few words here", "en", "s"), (2, "other words", "en", None), (3, None, None, "s")])
+    for name in ("_source", "_ends", "_copies", "_hash", "_key", "_id", "_no_id", "_rows", "source_", "place"):
+        docs = docs.withColumn(name, docs.doc_id)
+    for stage in (mixing.mixed_documents, simhash.without_near_duplicates):
+        kept = stage(docs)
+        assert kept.columns == docs.columns and all(r._source == r._hash == r.doc_id for r in kept.collect())
+    assert sorted(r.doc_id for r in simhash.without_near_duplicates(docs).collect()) == [1, 2, 3]

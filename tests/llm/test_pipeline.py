@@ -20,3 +20,23 @@ def test_empty_documents(spark, folder):
     for _, stage in pipeline.STAGES:
         docs = stage(spark, docs, folder)
         assert docs.count() == 0
+
+
+def test_odd_documents_and_columns(spark, folder, documents, odd_texts):
+    """Nulls in every column, ties, repeated and very long texts, and columns named like the stages' own."""
+    rows = [(i, text, "en", source) for i, text in enumerate(odd_texts) for source in ("web", None)] + [(None, "no id here", None, None)] * 2
+    names = ("_score", "_passages", "_copies", "_source", "_ends", "_hash", "_key", "_id", "_rows", "_slice", "_sum", "_start", "_0")
+    odd = documents(rows)
+    for name in names:
+        odd = odd.withColumn(name, odd.n_chars)
+    for name, stage in pipeline.STAGES:
+        kept = stage(spark, odd, folder)
+        taken = {(r.doc_id, r.text) for r in kept.collect()}
+        assert taken <= {row[:2] for row in rows}, name
+        assert set(odd.columns) <= set(kept.columns), name
+        if name == "shards":
+            assert kept.count() == len(rows) == kept.select("shard", "slot").distinct().count()
+        if name == "near duplicates":
+            assert len([t for _, t in taken if not (t or "").strip()]) == 1
+        if name == "source mix":
+            assert all(t and t.strip() for _, t in taken)

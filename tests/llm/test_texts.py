@@ -167,3 +167,14 @@ def test_a_rare_language_is_learned_from_a_large_table(documents):
     model = language.fit(documents(rows + greek), most=200)
     assert model.languages == ("el", "en")
     assert language.predict("και οι λέξεις των άλλων".encode(), model)[0] == "el"
+
+
+@pytest.mark.parametrize("text, found", [
+    ("This project is not under the MIT License", []), ("It is not licensed under the Apache License, Version 2.0.", []),
+    ("It isn't released under the MIT License", []), ("This is under the MIT License.", ["mit"]), ("# SPDX-License-Identifier: MPL-2.0", ["mpl-2.0"]),
+    ("This is free and unencumbered software released into the public domain.", ["unlicense"]),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+     "published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.", ["lgpl"]),
+])
+def test_licence_statements_and_their_denials(text, found):
+    assert licenses.scan(text.encode(), licenses.templates())[5] == found

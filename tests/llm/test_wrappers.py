@@ -40,25 +40,50 @@ def test_names_that_only_mention_an_aside_keep_the_text(page):
     assert alone(page) == "one\n\ntwo"
 
 
-@pytest.mark.parametrize("name", ["sidebar", "comment-list", "cookie-notice", "wide Share-Buttons", "ad_slot_2", "site-header"])
+@pytest.mark.parametrize("name", ["sidebar", "comment-list", "cookie-notice", "wide Share-Buttons", "ad_slot_2", "site-header", "main-navigation", "left-sidebar",
+                                  "page-footer", "user-comments", "commentlist"])
 def test_names_of_asides_remove_them(name):
     assert alone(f'<p>one</p><div class="{name}"><p>no</p></div><section id=\'{name}\'>no</section><p>two</p>') == "one\n\ntwo"
 
 
 def test_what_every_page_of_a_host_says_is_no_article_text(spark):
-    page = "<body><div>We moved!</div><h1>{0}</h1><p>About {0}</p><p>Tell your friends</p></body>"
+    page = "<body><div>We moved!</div><h1>{0}</h1><h2>Summary</h2><p>All there is to know about {0}</p><p>Tell your friends</p></body>"
     article = "<body><article><p>Tell your friends</p><p>{}</p></article></body>"
     long = "<p>" + "A long story. " * 100 + "</p><p>Read {} times</p>"
     rows = [("//many/1", page.format("tea")), ("//many/2", page.format("rice")), ("//many/3", page.format("salt") + "<pre>more"),
             ("//one/", page.format("tea")), ("//copies/1", page.format("tea")), ("//copies/2", page.format("tea")),
             ("//main/1", article.format("a")), ("//main/2", article.format("b")), ("//near/1", long.format(1)), ("//near/2", long.format(2))]
-    whole, story = "We moved!\n\ntea\n\nAbout tea\n\nTell your friends", ("A long story. " * 100).strip()
+    whole, story = "We moved!\n\ntea\n\nSummary\n\nAll there is to know about tea\n\nTell your friends", ("A long story. " * 100).strip()
     got = texts(spark, rows)
     assert [got[i][0] for i in range(len(rows))] == [
-        "tea\n\nAbout tea", "rice\n\nAbout rice", "salt\n\nAbout salt\n\nmore", whole, whole, whole,
+        *(f"{x}\n\nSummary\n\nAll there is to know about {x}{more}" for x, more in (("tea", ""), ("rice", ""), ("salt", "\n\nTell your friends\n\nmore"))),
+        whole, whole, whole,
         "Tell your friends\n\na", "Tell your friends\n\nb", f"{story}\n\nRead 1 times", f"{story}\n\nRead 2 times"]
 
 
+def test_an_article_at_several_addresses_stays(spark):
+    """Three pages that differ only in a counter, and two that share a heading and a paragraph."""
+    counted, shared = "<p>A story of some length.</p><p>Read {} times</p>", "<h2>Summary</h2><p>{} own words</p><p>The same paragraph</p>"
+    got = texts(spark, [*(("//a/", counted.format(n)) for n in range(3)), *(("//b/", shared.format(n)) for n in "xy")])
+    assert [got[i][0] for i in range(5)] == [*(f"A story of some length.\n\nRead {n} times" for n in range(3)),
+                                             *(f"Summary\n\n{n} own words\n\nThe same paragraph" for n in "xy")]
+
+
+STORY = "<p>A long story, told in a plain element, with many words.</p>"
+
+
+@pytest.mark.parametrize("page, want", [
+    ("<article><p>one</p><svg-icon></svg-icon><p-note>two</p-note></article>", "one\n\ntwo"),
+    (f'<div>{STORY}</div><article class="comment"><p>Nice story, I could read it all day long, and did</p></article>', STORY[3:-4]),
+    (f"<div>{STORY}</div><article><p>Read this too</p></article>", STORY[3:-4]),
+    ("<p title=it's>John's text</p><p data-x=\"a>b\">more</p>", "John's text\n\nmore"),
+    ("<p>text</p><div class=page-header>and title</div>", "text\n\nand title"),
+    ("<p>one</p><p =====" + "=" * 5000, "one"),
+])
+def test_nothing_of_the_article_is_lost(page, want):
+    assert alone(page) == want
+
+
 def test_alignment_finds_optional_and_repeated_groups():
     one = shape("<body><h1>a</h1><h2>b</h2><p>c</p><h2>d</h2><p>e</p></body>")
     two = shape("<body><h1>a</h1><div>x</div><h2>b</h2><p>c</p></body>")

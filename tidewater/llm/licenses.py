@@ -24,6 +24,8 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
+#: Words before a statement that make it say the opposite ("isn't" is two words).
+NEGATIONS = {b"not", b"never", b"no", b"t", b"cannot"}
 #: Typographic quotes in UTF-8; they are part of no word of a licence.
 _QUOTES = re.compile(rb"\xe2\x80[\x98-\x9f]|\xc2[\xab\xbb]")
 SCHEMA = ("n_words long, n_base long, first_word long, last_word long, base_labels array<string>, "
@@ -71,11 +73,12 @@ class Automaton:
         return frozenset(states)
 
     def matches(self, words: list[bytes]) -> bool:
-        """Whether the template's wording stands anywhere in ``words``."""
-        end, here = len(self.words), set()
+        """Whether the template's wording stands anywhere in ``words``, not right after a negation."""
+        end, here, before = len(self.words), set(), None
         for word in words:
-            if word in self.firsts:
+            if word in self.firsts and before not in NEGATIONS:
                 here |= self.reach[0]
+            before = word
             here = set().union(*(self.reach[s + 1] for s in here if self.words[s] in (None, word)))
             if end in here:
                 return True

@@ -81,10 +81,11 @@ def fair_mix(sizes: DataFrame, targets: DataFrame, *, most_copies: int = MOST_CO
 
 def copies_taken(docs: DataFrame, mix: DataFrame, *, source: str = "source", place: Column, out: str = "copies") -> DataFrame:
     """Add how often each document is in the mix. Documents are not shuffled where the sources are few."""
-    ends = mix.groupBy("source").agg(F.collect_list("last_place").alias("_ends")).withColumnRenamed("source", "_source")  # one a pass
-    joined = docs.drop(out).join(ends, docs[source].eqNullSafe(ends["_source"]), "left")
-    count = F.coalesce(F.size(F.filter("_ends", lambda end: place <= end)), F.lit(0))
-    return joined.withColumn(out, F.greatest(count, F.lit(0))).drop("_source", "_ends")
+    of, ends = fresh_name(docs, "_source"), fresh_name(docs, "_ends")
+    passes = mix.groupBy(F.col("source").alias(of)).agg(F.collect_list("last_place").alias(ends))  # one a pass
+    joined = docs.drop(out).join(passes, docs[source].eqNullSafe(passes[of]), "left")
+    count = F.coalesce(F.size(F.filter(ends, lambda end: place <= end)), F.lit(0))
+    return joined.withColumn(out, F.greatest(count, F.lit(0))).drop(of, ends)
 
 
 def document_sizes(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
-from tidewater.llm.text import analyser, spaced_words
+from tidewater.llm.text import analyser, fresh_name, spaced_words
 from tidewater.session import ensure_importable
 from tidewater.sources.store import written
 
@@ -110,7 +110,8 @@ def without_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: st
     several = kept.where("_rows > 1")
     if several.isEmpty():
         return chosen(kept)
-    once = chosen(several).withColumn("_hash", F.xxhash64(text)).dropDuplicates([doc_id, "_hash"]).drop("_hash")
+    key = fresh_name(docs, "_key")
+    once = chosen(several).withColumn(key, F.xxhash64(text)).dropDuplicates([doc_id, key]).drop(key)
     return chosen(kept.where("_rows = 1")).unionByName(once)
 
 

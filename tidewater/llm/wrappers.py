@@ -12,9 +12,13 @@ headers, footers, asides, forms, notices, adverts and comments. Repeated groups
 that hold nothing but links are menus too, unless they stand in an article or
 main element. A page's text is what stands in those slots.
 
-Texts are aligned too: where all pages of a host that have a slot say the same
-there, it is the host's template that speaks, such as a notice or a share line.
-It is left out of pages whose text stands in no main element.
+An article or main element is the page's text where it holds much of what is
+left; a short one beside a long story is a teaser.
+
+Texts are aligned too: where all pages of a host that have a slot, three at
+least, say the same there, it is the host's template that speaks, such as a
+notice or a share line. It is left out where it stands before or after all of a
+page's own text, if that text stands in no main element and is the larger part.
 """
 
 from __future__ import annotations
@@ -42,31 +46,35 @@ table tbody td tfoot th thead title tr ul""".split())
 #: Elements whose text is never the article's.
 ASIDE = set("nav header footer aside form head title menu button select option dialog fieldset legend".split())
 #: Names that mark the same as a class, id or role: alone, or joined to each other and to ``NAME_PARTS``, as in comment-list.
-ASIDE_NAMES = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie
+ASIDE_NAMES = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist comments consent cookie
 cookies disqus footer header login menu modal nav navbar navigation newsletter notice notices pagination popup promo related
 replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets""".split())
-NAME_PARTS = set("""area bar block box button buttons container form inner item items link links list media outer panel posts
-section site slot unit wrap wrapper""".split())
+NAME_PARTS = set("""area bar block bottom box button buttons container form global inner item items left link links list main media
+mobile outer page panel posts primary right secondary section site slot top unit user wrap wrapper""".split())
+#: Names that make even an article an aside: what readers write, adverts and teasers.
+ARTICLE_ASIDES = set("ad ads advert advertisement comment comments promo related replies reply sponsored teaser".split())
 _MAIN = {"article", "main"}
 #: Elements that no name turns into an aside.
 _UNMARKED = _MAIN | set("html body h1 h2 h3 h4 h5 h6".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Outermost elements that a path names; what those below say about main text and asides is added as one more.
 _DEEPEST = 40
-#: Code points of template text on a page that may outweigh the rest; more is taken for one article found at several addresses.
-LONGEST_TEMPLATE = 1000
+#: A main element is a teaser beside other text of so many times its length.
+TEASER = 3
+#: Distinct pages that have to say the same before it counts as the host's.
+_SAYING_SO = 3
 #: Shapes of one host that a task aligns at a time, on average.
 GROUP_SHAPES = 64
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|object)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/a-z][^>]*(?:>|\Z)|[^<]+|<", re.DOTALL | re.IGNORECASE)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|object)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][a-z0-9:-]*)((?>[^>=]+|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]*))*+)>|<[!?/a-z][^>]*(?:>|\Z)|[^<]+|<", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 
 #: A wrapper's node: element or "#text" or "#link" or "()" for a group; "" once, "?", "+" or "*"; its children.
 Node = tuple[str, str, tuple]
-#: By slot: a digest of the only page that has it, or "" for several distinct pages; digests of the texts that all of them have there.
-Texts = dict[str, tuple[str, list[str]]]
+#: By slot: digests of pages that have it, three at most; digests of the texts that all pages with the slot have there.
+Texts = dict[str, tuple[list[str], list[str]]]
 
 
 def blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]:
@@ -118,25 +126,27 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]:
         while stack and stack[-1][0] in closes:
             stack.pop()
         main, below = stack[-1][3:] if stack else (False, None)
-        name = "aside" if tag not in _UNMARKED and _marks_aside(token[4], main) else tag
+        name = "aside" if _marks_aside(tag, token[4], main) else tag
         if len(stack) >= _DEEPEST and not (below and below[0] == "aside"):
             if name in ASIDE and not (name == "header" and main):
                 below = "aside", token.start()
             elif name in _MAIN and not main:
                 below = name, token.start()
-        stack.append((tag, name, token.start(), main or tag in _MAIN, below))
+        stack.append((tag, name, token.start(), main or name in _MAIN, below))
     found = block()
     if found[2]:
         yield found
 
 
-def _marks_aside(attributes: str, main: bool) -> bool:
+def _marks_aside(tag: str, attributes: str, main: bool) -> bool:
     """Whether a whole class, id or role names an aside; has-sidebar and related-work don't. Headers in a main element are no asides."""
-    asides = ASIDE_NAMES - {"header"} if main else ASIDE_NAMES
+    if tag in _UNMARKED and tag != "article":
+        return False
+    asides = ARTICLE_ASIDES if tag == "article" else ASIDE_NAMES - {"header"} if main else ASIDE_NAMES
     for found in _NAMES.finditer(attributes):
         for name in found[1].strip("\"'").lower().split():
             words = set(re.split(r"[-_\d]+", name)) - {""}
-            if words & asides and words <= asides | NAME_PARTS:
+            if words & asides and words <= asides | NAME_PARTS and words != {"page", "header"}:  # that one holds the title
                 return True
     return False
 
@@ -193,6 +203,14 @@ def merge(a: Node, b: Node) -> Node:
     if a == b:
         return a
     x, y = a[2], b[2]
+    start = end = 0  # children that agree from either end need no search
+    while start < min(len(x), len(y)) and x[start][0] == y[start][0]:
+        start += 1
+    while end < min(len(x), len(y)) - start and x[-1 - end][0] == y[-1 - end][0]:
+        end += 1
+    first = [merge(*pair) for pair in zip(x[:start], y[:start])]
+    last = [merge(*pair) for pair in zip(x[len(x) - end:], y[len(y) - end:])]
+    x, y = x[start:len(x) - end], y[start:len(y) - end]
     common = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
     for i in range(len(x) - 1, -1, -1):
         for j in range(len(y) - 1, -1, -1):
@@ -208,7 +226,7 @@ def merge(a: Node, b: Node) -> Node:
         else:
             out.append((y[j][0], _mode(y[j][1], "?"), y[j][2]))
             j += 1
-    return _fold((a[0], _mode(a[1], b[1]), out))
+    return _fold((a[0], _mode(a[1], b[1]), [*first, *out, *last]))
 
 
 def expression(node: Node) -> str:
@@ -255,7 +273,7 @@ def slot_texts(found: Iterable[tuple[tuple[str, ...], tuple[int, ...], str]]) ->
             if _MAIN.isdisjoint(path):
                 slots.setdefault("/".join(path), set()).add(page[-1])
     own = _digest(" ".join(page))
-    return {slot: (own, sorted(texts)) for slot, texts in slots.items()}
+    return {slot: ([own], sorted(texts)) for slot, texts in slots.items()}
 
 
 def common_texts(a: Texts, b: Texts) -> Texts:
@@ -263,13 +281,13 @@ def common_texts(a: Texts, b: Texts) -> Texts:
     out = {**a, **b}
     for slot in a.keys() & b.keys():
         (one, x), (two, y) = a[slot], b[slot]
-        out[slot] = one if one == two else "", sorted(set(x) & set(y))
+        out[slot] = sorted({*one, *two})[:_SAYING_SO], sorted(set(x) & set(y))
     return out
 
 
 def _template(texts: Texts) -> Texts:
-    """Only the slots with texts that several distinct pages have in common."""
-    return {slot: (page, common) for slot, (page, common) in texts.items() if not page and common}
+    """Only the slots with texts that enough distinct pages have in common."""
+    return {slot: (pages, common) for slot, (pages, common) in texts.items() if len(pages) == _SAYING_SO and common}
 
 
 def infer_wrappers(pages: DataFrame, host: str, html: str, *, group_shapes: int = GROUP_SHAPES) -> DataFrame:
@@ -322,24 +340,25 @@ def _template_texts(texts: str) -> dict[str, frozenset[str]]:
 
 
 def extract(html: bytes | None, wrapper: str, texts: str = "{}") -> tuple[str, int]:
-    """Main text and its code points. If some of it stands in a main element, only that counts; else the template's texts don't."""
+    """Main text and its code points: that of main elements, or where they hold little of the page's text, the rest without the template's."""
     slots = _slots(wrapper)
     found = [(slot, text) for path, _, text in blocks((html or b"").decode(errors="replace")) if (slot := "/".join(path)) in slots]
-    if any(slots[slot] for slot, _ in found):
-        kept = [text for slot, text in found if slots[slot]]
-    else:
-        kept = _without_template(found, _template_texts(texts))
-    text = "\n\n".join(kept)
+    kept, rest = ([(slot, text) for slot, text in found if slots[slot] == main] for main in (True, False))
+    if _length(rest) > TEASER * _length(kept):
+        kept = _without_template(rest, _template_texts(texts))
+    text = "\n\n".join(text for _, text in kept)
     return text, len(text)
 
 
-def _without_template(found: list[tuple[str, str]], template: dict[str, frozenset[str]]) -> list[str]:
-    """The texts that are a page's own; all of them where the others look like an article that stands on several pages."""
-    everything = [text for _, text in found]
-    own = [text for slot, text in found if slot not in template or _digest(text) not in template[slot]]
-    rest = sum(map(len, own))
-    shared = sum(map(len, everything)) - rest
-    return own if own and shared <= max(rest, LONGEST_TEMPLATE) else everything
+def _length(found: list[tuple[str, str]]) -> int:
+    return sum(len(text) for _, text in found)
+
+
+def _without_template(found: list[tuple[str, str]], template: dict[str, frozenset[str]]) -> list[tuple[str, str]]:
+    """The texts from the first to the last that is a page's own; all where they are the smaller part, as in an article at several addresses."""
+    own = [i for i, (slot, text) in enumerate(found) if slot not in template or _digest(text) not in template[slot]]
+    kept = found[own[0]:own[-1] + 1] if own else []
+    return kept if 2 * _length(kept) >= _length(found) else found
 
 
 def host_of(url: str | Column) -> Column:
