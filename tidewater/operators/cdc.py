@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.time import parse_instant
-from tidewater.schemas import CHANGE_LOG
+from tidewater.schemas import CHANGE_LOG, enforce_schema
 
 WRITTEN = "doc.v1.written"
 DEFAULT_DATABASE = "(default)"
@@ -287,21 +287,6 @@ def decode_changes(df: DataFrame, body_col: str = "body", out_col: str = "data")
     return df.withColumn(out_col, _decode_bodies.asNondeterministic()(F.col(body_col)))
 
 
-def enforce_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast to ``schema`` and fail the query when a required column is NULL.
-
-    The check sits in a filter so the optimizer cannot prune it away.
-    """
-    typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    required = [f.name for f in schema.fields if not f.nullable]
-    if not required:
-        return typed
-    ok = None
-    for name in required:
-        ok = F.col(name).isNotNull() if ok is None else ok & F.col(name).isNotNull()
-    return typed.filter(F.assert_true(ok, F.lit(f"required column is null: {', '.join(required)}")).isNull())
-
-
 def captured_changes(events: DataFrame, collection: str = "customers") -> DataFrame:
     """Matching events with their envelope and decoded body."""
     return decode_changes(parse_envelope(select_changes(events, collection=collection)))

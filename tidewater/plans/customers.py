@@ -165,6 +165,12 @@ def distinct_rejections(spark: SparkSession, folder: str, as_of: str = pipeline.
     ).distinct()
 
 
+def accepted_versions(log: DataFrame, as_of: str = pipeline.AS_OF) -> DataFrame:
+    """Conformed events that a refresh would accept, one per document and instant."""
+    events = log.groupBy("document_id", "event_timestamp").agg(F.max("data").alias("data"))
+    return quality.keep_valid(conform_customers(events), as_of)
+
+
 def customer_churn_by_month(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> DataFrame:
     """Distinct customers deactivated per month of event time.
 
@@ -173,9 +179,7 @@ def customer_churn_by_month(spark: SparkSession, folder: str, as_of: str = pipel
     state in which the document left an earlier month, so that a document with
     very many events is spread over its months.
     """
-    log = Inputs(spark, folder).changes
-    events = log.groupBy("document_id", "event_timestamp").agg(F.max("data").alias("data"))
-    counted = quality.keep_valid(conform_customers(events), as_of).select(
+    counted = accepted_versions(Inputs(spark, folder).changes, as_of).select(
         "customer_id", F.trunc("ingestion_timestamp", "month").alias("month"), F.col("ingestion_timestamp").alias("at"),
         F.coalesce("is_active", F.lit(False)).alias("active"))
     ends = counted.groupBy("customer_id", "month").agg(F.max_by("active", "at").alias("active"))

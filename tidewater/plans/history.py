@@ -26,6 +26,7 @@ from tidewater.plans.inputs import Inputs
 from tidewater.plans.refresh import daily_winners, first_seen
 from tidewater.schemas import CUSTOMERS, REJECTIONS
 from tidewater.session import new_run_dir
+from tidewater.sources.store import written
 
 def _next_midnight(at: Column) -> Column:
     """``at`` itself at midnight, else the midnight after it."""
@@ -58,6 +59,13 @@ def _visible(raw: DataFrame, first_run: str, last_run: str) -> DataFrame:
     return dated.withColumn("run", run).where(F.col("run") <= F.lit(last_run).cast("timestamp"))
 
 
+def _in_first_run(rows: DataFrame, key: str) -> DataFrame:
+    """Each key's rows of the first run that has any, however many they are."""
+    rows = written(rows, "run-rows")
+    first = rows.groupBy(F.col(key).alias("_key")).agg(F.min("run").alias("_first"))
+    return rows.join(first, rows[key].eqNullSafe(first["_key"]) & (rows["run"] == first["_first"]), "left_semi")
+
+
 def loaded_orders(raw: DataFrame, arrivals: DataFrame, first_run: str, last_run: str) -> DataFrame:
     """Every order that the runs append, with its ``run``.
 
@@ -72,8 +80,7 @@ def loaded_orders(raw: DataFrame, arrivals: DataFrame, first_run: str, last_run:
     known = spans.join(arrivals.toDF("_id", "arrival"), trim_ws("customer_id") == F.col("_id")).withColumn(
         "run", F.greatest("run", "arrival")).where(F.col("run") <= F.col("until"))
     orders = known.withColumn("order_id", F.upper(trim_ws("id")))
-    first = orders.withColumn("_first", F.min("run").over(Window.partitionBy("order_id"))).where(F.col("run") == F.col("_first"))
-    conformed = conform_orders(first, F.col("run"))
+    conformed = conform_orders(_in_first_run(orders, "order_id"), F.col("run"))
     return conformed.withColumn("run", F.col("ingestion_timestamp"))
 
 
@@ -93,7 +100,7 @@ def recorded_rejections(log: DataFrame, raw: DataFrame, arrivals: DataFrame, rej
     versions = _visible(raw, first_run, last_run).distinct()
     unknown = versions.join(arrivals.toDF("_id", "arrival"), F.col("customer_id") == F.col("_id"), "left").where("arrival IS NULL OR arrival > run")
     recorded = rejections.where("table_name = 'orders'").select(F.col("record_key").alias("id"))
-    fresh = unknown.join(recorded, "id", "left_anti").withColumn("_first", F.min("run").over(Window.partitionBy("id"))).where(F.col("run") == F.col("_first"))
+    fresh = _in_first_run(unknown.join(recorded, "id", "left_anti"), "id")
     orders = fresh.select(F.lit("orders").alias("table_name"), F.col("id").alias("record_key"), F.lit(CUSTOMER_NOT_FOUND).alias("error_reason"),
                           F.to_json(F.struct(*pipeline.ORDER_PAYLOAD), {"ignoreNullFields": "false"}).alias("rejected_payload"), F.col("run").alias("rejected_at"))
     return customers.select(*REJECTIONS.fieldNames()).unionByName(orders)

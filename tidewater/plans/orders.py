@@ -10,7 +10,9 @@ from tidewater.operators.merge import merge_insert_only_table
 from tidewater.operators.outcomes import order_outcomes
 from tidewater.operators.quality import orphans
 from tidewater.operators.reports import preview
+from tidewater.operators.temporal import version_at
 from tidewater.plans import pipeline, refresh
+from tidewater.plans.customers import accepted_versions
 from tidewater.plans.inputs import Inputs
 from tidewater.session import new_run_dir
 
@@ -70,6 +72,16 @@ def orders_incremental(spark: SparkSession, folder: str, as_of: str = pipeline.A
     return refresh.refresh_step(spark, folder, "orders_incremental", as_of)
 
 
+def order_customer_then(spark: SparkSession, folder: str, as_of: str = pipeline.AS_OF) -> DataFrame:
+    """Each loaded order with its customer's details as they stood when it was placed."""
+    orders = refresh.refresh_step(spark, folder, "orders_incremental", as_of)
+    versions = accepted_versions(Inputs(spark, folder).changes, as_of)
+    then = version_at(orders, versions, key="customer_id", at="order_date", since="ingestion_timestamp")
+    return then.select("order_id", "customer_id", "amount", F.col("order_date").alias("ordered_at"), F.col("version.name").alias("customer_name"),
+                       F.col("version.email").alias("customer_email"), F.col("version.is_active").alias("was_active"),
+                       F.col("version.ingestion_timestamp").alias("version_from"))
+
+
 def raw_orders_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The first raw order lines by id (then the other columns)."""
     raw = Inputs(spark, folder).raw_orders

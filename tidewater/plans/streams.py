@@ -61,7 +61,7 @@ def stream_customers_upsert(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     root = new_run_dir(spark, "upsert-stream")
     jobs.stream_upsert(parquet_stream(spark, _table(folder, "customer_changes"), i.changes.schema),
-                       f"{root}/customers", f"{root}/_checkpoint")
+                       f"{root}/customers", f"{root}/_checkpoint", state=i.customer_state)
     return jobs.current_customers(spark, f"{root}/customers", i.customer_state)
 
 

@@ -14,7 +14,8 @@ Readers see only folders whose write has committed (Spark then leaves a
 
 A table may start from a seed (an existing table from earlier runs), which
 is read in place, or copied once by ``keep_seed`` for readers that know only
-this folder. Runs are numbered, and their numbers begin the labels of appended
+this folder. What is written has the table's column types, and a null in a
+required column fails the write. Runs are numbered, and their numbers begin the labels of appended
 files; ``commit`` notes that all of a run's tables are written. One writer per
 table is assumed.
 """
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.schemas import enforce_schema
 from tidewater.session import new_run_dir
 
 
@@ -132,8 +134,7 @@ class TableStore:
     # -- writes ------------------------------------------------------------
     def append(self, name: str, df: DataFrame, run: str) -> None:
         """Add rows as the files of run ``run`` (a retry replaces them)."""
-        cols = self.schema(name).fieldNames()
-        df.select(*cols).write.mode("overwrite").parquet(f"{self.path(name)}/run={run}")
+        enforce_schema(df, self.schema(name)).write.mode("overwrite").parquet(f"{self.path(name)}/run={run}")
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
                 cluster_by: list[str] | None = None, version: int | None = None,
@@ -144,7 +145,7 @@ class TableStore:
         versions = self.versions(name)
         v = version if version is not None else (versions[-1] + 1 if versions else 1)
         target = f"{self.path(name)}/v={v}"
-        df = df.select(*self.schema(name).fieldNames())
+        df = enforce_schema(df, self.schema(name))
         if partition_by or cluster_by:
             write_clustered(df, target, partition_by or [], cluster_by or [], bloom_by=bloom_by or ())
         else:
