@@ -126,3 +126,14 @@ def visible_before(log: DataFrame, raw: DataFrame, t) -> tuple[DataFrame, DataFr
         log.filter(F.col("event_timestamp") < cut),
         raw.filter(parse_order_time("order_date", on_error="null") < cut),
     )
+
+
+def visible_since(log: DataFrame, raw: DataFrame, t) -> tuple[DataFrame, DataFrame]:
+    """The inputs that a run at ``t`` does not see, orders without a readable date included."""
+    from tidewater.functions.time import as_of_literal, parse_order_time
+
+    cut = as_of_literal(t)
+    return (
+        log.filter(F.col("event_timestamp") >= cut),
+        raw.filter(F.coalesce(parse_order_time("order_date", on_error="null") >= cut, F.lit(True))),
+    )

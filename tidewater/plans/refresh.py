@@ -212,13 +212,13 @@ def refresh_retry(spark: SparkSession, folder: str) -> DataFrame:
     return table_keys(store)
 
 
-def table_keys(store: TableStore) -> DataFrame:
-    """``table_name``, ``record_key``, ``recorded_at`` and ``copies`` over all tables of a store."""
+def table_keys(store: TableStore, fact: DataFrame | None = None) -> DataFrame:
+    """``table_name``, ``record_key``, ``recorded_at`` and ``copies`` over all tables of a store; ``fact`` stands in for its stored fact."""
     tables = [("quarantine", store.read_appended("rejections"), "record_key", "rejected_at"),
               ("customers", store.read("customers"), "customer_id", "ingestion_timestamp"),
               ("orders", store.read_appended("orders"), "order_id", "ingestion_timestamp"),
               ("dimension", store.read("dim_customers"), "customer_key", "ingestion_timestamp"),
-              ("fact", store.read("fact_sales"), "order_id", "ingestion_timestamp")]
+              ("fact", store.read("fact_sales") if fact is None else fact, "order_id", "ingestion_timestamp")]
     rows = [df.select(F.lit(name).alias("table_name"), F.col(key).alias("record_key"), F.col(at).alias("recorded_at")) for name, df, key, at in tables]
     return reduce(DataFrame.unionAll, rows).groupBy("table_name", "record_key", "recorded_at").agg(F.count("*").alias("copies"))
 

@@ -33,6 +33,10 @@ def view_texts(store: TableStore) -> dict[str, str]:
     columns = lambda table: ", ".join(store.schema(table).fieldNames())
     tables = {t: f"(SELECT {columns(t)} FROM {at(t)} WHERE v = {newest})" for t in REPLACED}
     tables |= {t: f"(SELECT {columns(t)} FROM {at(t)} WHERE CAST(split_part(run, '-', 1) AS INT) <= {newest})" for t in APPENDED}
+    if store.versions("fact_sales_days"):  # the fact is kept by day
+        tables["fact_sales"] = f"""(SELECT {columns("fact_sales")} FROM parquet.`{store.path("fact_sales")}_rows`
+            JOIN (SELECT order_date AS day, kept_in AS holder, ingestion_timestamp FROM {at("fact_sales_days")} WHERE v = {newest})
+            ON order_date <=> day AND kept_in = holder)"""
     selects = {view: f"SELECT * FROM {tables[t]}" for t, view in (REPLACED | APPENDED).items()}
     selects |= {view: text.format(**tables) for view, text in REPORTS.items()}
     return {view: f"WITH newest AS (SELECT max(run) AS run FROM {at(COMMITS)}) {text}" for view, text in selects.items()}
