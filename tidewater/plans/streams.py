@@ -74,6 +74,15 @@ def stream_orphan_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/alerts")
 
 
+def stream_held_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders held for an unknown customer and released once that customer appeared."""
+    i = Inputs(spark, folder)
+    root = new_run_dir(spark, "held-stream")
+    jobs.stream_held_orders(parquet_stream(spark, _table(folder, "orders_raw"), i.raw_orders.schema),
+                            parquet_stream(spark, _table(folder, "customer_changes"), i.changes.schema), i.customer_state, root, f"{root}/_checkpoint")
+    return jobs.released_orders(spark, root)
+
+
 def stream_revenue_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Running intake of positive raw orders per order day."""
     i = Inputs(spark, folder)
