@@ -133,6 +133,16 @@ def test_quality_on_held_out_rows(spark, folder):
     assert sum((r.score >= 0.5) == (r.quality == 1) for r in held) / len(held) > 0.95
 
 
+def test_quality_knows_words_where_all_else_is_equal(spark, documents):
+    """Made-up texts: good and bad ones differ only in which words of five letters stand in them."""
+    good, bad = (["amber", "cedar", "lemon", "river", "stone"], ["bonus", "click", "deals", "promo", "viral"])
+    text = lambda i, words: " ".join(words[(i * k + k) % 5] for k in range(1, 9))
+    docs = documents([(i, text(i // 2, (good, bad)[i % 2])) for i in range(200)])
+    labels = docs.where("doc_id < 120").selectExpr("doc_id", "int(doc_id % 2 = 0) AS quality")
+    scores = quality.scored(docs, quality.fit(docs, labels)).where("doc_id >= 120").collect()
+    assert len(scores) == 80 and all((r.score >= 0.5) == (r.doc_id % 2 == 0) for r in scores)
+
+
 def test_quality_without_labels_keeps_everything(spark, documents, odd_texts):
     docs = documents(list(enumerate(odd_texts)))
     none = spark.createDataFrame([], "doc_id long, quality int")

@@ -1,7 +1,8 @@
 """Rank documents by quality from preference pairs (Bradley-Terry).
 
 Every pair of a good and a bad document says which of the two to prefer. A
-document's strength is linear in features of its text, and the chance that
+document's strength is linear in features of its text (kinds of characters,
+repetition, and which words occur, hashed to buckets), and the chance that
 one is preferred is the logistic function of the difference in strength, so
 the weights follow from a logistic loss on feature differences. The threshold
 is the quantile of the sample's strengths that leaves the sample's share of
@@ -13,16 +14,19 @@ from __future__ import annotations
 from functools import partial
 from operator import eq
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.samples import sample
-from tidewater.llm.text import analyser, spaced_words
+from tidewater.llm.text import analyser, plain_words, spaced_words
 
 #: Labelled documents to train on at most; only their features reach the driver.
 TRAINING_ROWS = 8000
+#: Buckets that the distinct words of a text are hashed to.
+WORD_BUCKETS = 1024
 _SIGNS = [b"#*$%&<>", b"!", b"|", b".", b",", b"0123456789", b"\n", b"?;:", b"()[]{}=_/\\@+-", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
 _CLASSES = np.zeros((256, len(_SIGNS)), np.float64)
 for _i, _signs in enumerate(_SIGNS):
@@ -37,13 +41,14 @@ class QualityModel(NamedTuple):
 
 
 def features(raw: bytes | None) -> np.ndarray:
-    """Shares of kinds of characters, and how words repeat, in the whole text."""
+    """Shares of kinds of characters and how words repeat, then the distinct words by bucket (as a unit vector), in the whole text."""
     raw = raw or b""
     words, size = spaced_words(raw), max(1, len(raw))
     n = max(1, len(words))
     signs = sum((np.bincount(np.frombuffer(raw[i:i + (1 << 20)], np.uint8), minlength=256) for i in range(0, len(raw), 1 << 20)), np.zeros(256, np.int64))
-    return np.array([*np.sqrt(signs @ _CLASSES / size), len(set(words)) / n, sum(map(eq, words, words[1:])) / n,
-                     min(size / n, 50) / 10, np.log1p(n) / 10, not words])
+    shape = [*np.sqrt(signs @ _CLASSES / size), len(set(words)) / n, sum(map(eq, words, words[1:])) / n, min(size / n, 50) / 10, np.log1p(n) / 10, not words]
+    found = np.bincount(np.fromiter(map(crc32, set(plain_words(raw))), np.int64) % WORD_BUCKETS, minlength=WORD_BUCKETS)
+    return np.concatenate([shape, found / max(1.0, np.sqrt(found @ found))]).astype(np.float32)
 
 
 def train(x: np.ndarray, good: np.ndarray, *, pairs: int = 40_000, epochs: int = 12, rate: float = 0.5, decay: float = 1e-4, seed: int = 5) -> QualityModel:
@@ -53,6 +58,7 @@ def train(x: np.ndarray, good: np.ndarray, *, pairs: int = 40_000, epochs: int =
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), -1.0 if good.any() or not len(good) else 1.0)
     random = np.random.default_rng(seed)
     mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-3
+    mean[-WORD_BUCKETS:], spread[-WORD_BUCKETS:] = 0, 1  # a rare word should not count for more than a common one
     scaled = np.clip((x - mean) / spread, -8, 8)
     better, worse = random.choice(np.flatnonzero(good), pairs), random.choice(np.flatnonzero(~good), pairs)
     weights = np.zeros(width)
@@ -70,16 +76,17 @@ def fit(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str
     """Train on at most ``most`` labelled documents. Null labels teach nothing; of several for one id, the lowest counts."""
     marks = labels.where(F.col(label).isNotNull()).groupBy(F.col(doc_id).alias("_id")).agg(F.min(label).alias("_label"))
     marks = F.broadcast(sample(marks, "_id", most))  # at most that many rows
-    measure = analyser(docs.sparkSession, _listed, "x array<double>")
+    measure = analyser(docs.sparkSession, _packed, "x binary")
     rows = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(marks, "_id").select("_id", "_label", "_text")
     taken = rows.select(F.xxhash64("_id", "_text").alias("place"), "_label", measure("_text")["x"].alias("x")).limit(2 * most).collect()
     taken.sort(key=lambda r: (r["place"], r["_label"]))
-    x = np.array([r["x"] for r in taken]).reshape(len(taken), len(features(None)))
+    x = np.frombuffer(b"".join(r["x"] for r in taken), np.float32).reshape(len(taken), len(features(None)))
     return train(x, np.array([r["_label"] >= 0.5 for r in taken], bool))
 
 
-def _listed(raw: bytes | None) -> tuple[np.ndarray]:
-    return (features(raw),)
+def _packed(raw: bytes | None) -> tuple[bytes]:
+    """The features as bytes: as lists of numbers they would fill the driver."""
+    return (features(raw).tobytes(),)
 
 
 def score(raw: bytes | None, model: QualityModel) -> tuple[float]:
