@@ -21,6 +21,8 @@ _RUNTIME_SQL_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # of a key that a JSON object repeats, the last value counts, as in most JSON parsers
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # what streams remember lies on executors' disks instead of in their heaps
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
