@@ -3,6 +3,7 @@
 import os
 import re
 from collections import Counter
+from zlib import crc32
 
 import pytest
 from tokenizers import Tokenizer
@@ -143,6 +144,23 @@ def test_quality_knows_words_where_all_else_is_equal(spark, documents):
     assert len(scores) == 80 and all((r.score >= 0.5) == (r.doc_id % 2 == 0) for r in scores)
 
 
+def test_quality_learns_from_every_labelled_document(spark, documents):
+    """Made-up texts with a word of their own each: every such word gets a weight, though a group holds a tenth of the documents."""
+    docs = documents([(i, f"some words and number{i}") for i in range(300)])
+    for good in (lambda i: i % 2 == 0, lambda i: i % 100 > 0):
+        labels = spark.createDataFrame([(i, int(good(i))) for i in range(300)], "doc_id long, quality int")
+        model = quality.fit(docs, labels, most=30)
+        buckets = [crc32(f"number{i}".encode()) % quality.WORD_BUCKETS for i in range(300)]
+        alone = [i for i, b in enumerate(buckets) if buckets.count(b) == 1]
+        assert len(alone) > 200 and all(model.weights[buckets[i] - quality.WORD_BUCKETS] * (1 if good(i) else -1) > 0 for i in alone)
+
+
+def test_value_at_a_place_of_the_order(spark):
+    values = spark.range(5000).selectExpr("double(pow(id % 1000, 3)) AS value")
+    ordered = sorted(float((i % 1000) ** 3) for i in range(5000))
+    assert [quality.value_at(values, n, few=10) for n in (0, 4, 5, 2503, 4999)] == [ordered[n] for n in (0, 4, 5, 2503, 4999)]
+
+
 def test_quality_without_labels_keeps_everything(spark, documents, odd_texts):
     docs = documents(list(enumerate(odd_texts)))
     none = spark.createDataFrame([], "doc_id long, quality int")
