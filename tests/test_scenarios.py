@@ -8,7 +8,9 @@ import json
 
 import pytest
 
+from tidewater.functions import trim_ws
 from tidewater.operators import model, quality, reports
+from tidewater.operators.conform import conform_orders
 from tidewater.operators.dedup import dedup_orders, dedup_orders_normalized
 from tidewater.plans import pipeline
 from tidewater.schemas import CHANGE_LOG, CUSTOMERS, ORDERS, RAW_ORDERS, REJECTIONS
@@ -253,3 +255,25 @@ def test_orders_dedup_tie_break(spark):
     ])
     row = dedup_orders(raw).collect()
     assert [(r["customer_id"], r["amount"]) for r in row] == [("cust-2", 6.0)]
+
+
+def test_edge_white_space_is_stripped_without_patterns(spark):
+    """Every ASCII space and Unicode separator goes at both ends, and nothing else; each order date is parsed once."""
+    edges = "\t\n\v\f\r \u00a0\u1680\u2000\u200a\u2028\u2029\u202f\u205f\u3000"
+    texts = [None, "", edges, f"{edges}a{edges}b{edges}", "\u200ba\u200b", "a \u0085"]
+    rows = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "n int, t string")
+    got = [r.t for r in rows.select("n", trim_ws("t").alias("t")).orderBy("n").collect()]
+    assert got == [None, "", "", f"a{edges}b", "\u200ba\u200b", "a \u0085"]
+    raw = spark.createDataFrame([], RAW_ORDERS)
+    plan = conform_orders(raw, "2026-07-01 00:00:00")._jdf.queryExecution().analyzed().toString()
+    assert "regexp" not in plan and plan.count("try_to_timestamp(") == 1
+
+
+def test_audit_reads_each_customer_attribute_once(spark):
+    """The rules see finished attributes, wherever the optimizer moves their filter."""
+    log = log_df(spark, [("cust-1", "2026-01-01 00:00:00", doc("cust-1", " ", "ida@example.com"))])
+    broken = quality.violations(pipeline.audited_changes(log), AS_OF)
+    assert [r.error_reason for r in broken.collect()] == ["name_missing"]
+    plan = broken._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("variant_get" in line for line in filters)

@@ -65,10 +65,16 @@ def customers_incremental(state: DataFrame, log: DataFrame, as_of) -> DataFrame:
 
 
 def audited_changes(log: DataFrame, *more: str) -> DataFrame:
-    """Change events conformed for auditing, keeping the document key, the payload and the columns ``more``."""
+    """Change events conformed for auditing, keeping the document key, the payload and the columns ``more``.
+
+    The customer's attributes come out of a generator too, so they are computed
+    once for each event and not again in every rule that looks at them.
+    """
     from tidewater.operators.conform import customer_columns, extract_customer_fields
 
-    return extract_customer_fields(log).select("document_id", "event_timestamp", "data", *more, *customer_columns())
+    kept = ["document_id", "event_timestamp", "data", *more]
+    customer = F.explode(F.array(F.struct(*customer_columns()))).alias("_customer")
+    return extract_customer_fields(log).select(*kept, customer).select(*kept, "_customer.*")
 
 
 def quarantine_customers(log: DataFrame, rejections: DataFrame, as_of, rejected_at=None) -> DataFrame:
